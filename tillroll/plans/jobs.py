@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import basket
 from tillroll.operators import customers as cust
+from tillroll.operators import kpi
 from tillroll.operators import legacy
+from tillroll.operators import search
 from tillroll.operators import products as prod
 from tillroll.operators import rollups as roll
 from tillroll.operators import timeseries as ts
@@ -279,3 +282,66 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.last_n_actuals(_daily(spark, data_dir))
+
+
+# Report figures
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.kpi_summary(_monthly(spark, data_dir), _rfm(spark, data_dir))
+
+
+def executive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.executive_findings(
+        cust.churn_summary(_rfm(spark, data_dir)),
+        search.unmet_demand(_search_gap(spark, data_dir)),
+        ts.sales_trend(_monthly(spark, data_dir)),
+        _rules(spark, data_dir))
+
+
+# Site search
+
+def _search_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_gap(read_table(spark, data_dir, "search_terms"), _catalog(spark, data_dir))
+
+
+def top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.top_searches(read_table(spark, data_dir, "search_terms"))
+
+
+def search_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search_gap(spark, data_dir)
+
+
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.unmet_demand(_search_gap(spark, data_dir))
+
+
+# Market basket
+
+def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.frequent_itemsets(_enriched(spark, data_dir))
+
+
+def _rules(spark: SparkSession, data_dir: str, keep_items: bool = False) -> DataFrame:
+    return basket.association_rules(_itemsets(spark, data_dir), keep_items=keep_items)
+
+
+def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.basket_stats(_enriched(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _itemsets(spark, data_dir)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rules(spark, data_dir)
+
+
+def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.item_cooccurrence(_enriched(spark, data_dir),
+                                    _rules(spark, data_dir, keep_items=True))
+
+
+def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.product_bundles(_lines(spark, data_dir))

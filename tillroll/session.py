@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Session settings the analytics expect: UTC calendar, adaptive execution
@@ -68,3 +70,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module: ModuleType) -> None:
+    """Send ``module``'s functions to Python workers by value.
+
+    A grouped pandas function defined in this library then runs on
+    executors that do not have the library installed.
+    """
+    cloudpickle.register_pickle_by_value(module)
