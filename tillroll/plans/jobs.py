@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import basket
+from tillroll.operators import clusters
 from tillroll.operators import customers as cust
 from tillroll.operators import kpi
 from tillroll.operators import legacy
@@ -345,3 +346,35 @@ def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.product_bundles(_lines(spark, data_dir))
+
+
+# Customer clusters
+
+def _clustering(spark: SparkSession, data_dir: str) -> clusters.Clustering:
+    return clusters.Clustering(_rfm(spark, data_dir))
+
+
+def _clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    assignments = _clustering(spark, data_dir).assignments()
+    profiles = clusters.cluster_profiles_of(assignments)
+    return clusters.customer_clusters_of(assignments, profiles), profiles
+
+
+def cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clustering(spark, data_dir).selection()
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clustered(spark, data_dir)[0]
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clustered(spark, data_dir)[1]
+
+
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.segment_sizes(_clustered(spark, data_dir)[0])
+
+
+def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.segment_recommendations(_clustered(spark, data_dir)[1])
