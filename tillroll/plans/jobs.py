@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import basket
 from tillroll.operators import clusters
 from tillroll.operators import customers as cust
+from tillroll.operators import forecast as fc
 from tillroll.operators import kpi
 from tillroll.operators import legacy
 from tillroll.operators import search
@@ -378,3 +379,47 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.segment_recommendations(_clustered(spark, data_dir)[1])
+
+
+# Forecasting
+
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_split(fc.forecast_input(_daily(spark, data_dir)))
+
+
+def forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_input(_daily(spark, data_dir))
+
+
+def forecast_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir)
+
+
+def lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.lag_regression(_lags(spark, data_dir))
+
+
+def one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.one_step_forecast(_lags(spark, data_dir))
+
+
+def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.trend_seasonal_forecast(_split(spark, data_dir))
+
+
+def seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.seasonal_ar_forecast(_split(spark, data_dir))
+
+
+def yearly_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.yearly_grid_forecast(roll.units_by_timestamp(_lines(spark, data_dir)))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = _split(spark, data_dir).persist()
+    return fc.forecast_accuracy(split, fc.both_forecasts(split))
+
+
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = _split(spark, data_dir).persist()
+    return fc.forecast_model_comparison(split)
