@@ -25,9 +25,9 @@ REASONS = ["duplicate", "missing_paid_at", "bad_paid_at", "missing_quantity",
            "missing_price", "accepted"]
 
 
-def _typed(order_lines: DataFrame) -> DataFrame:
+def _typed(order_lines: DataFrame, *extra: str) -> DataFrame:
     return order_lines.select(
-        "line_id", "order_name", "company", "customer_type",
+        *extra, "line_id", "order_name", "company", "customer_type",
         F.col("lineitem_sku").alias("sku"),
         F.col("lineitem_name").alias("product_name"),
         "shipping_province", "total", "discount_amount",
@@ -59,6 +59,18 @@ def with_calendar(df: DataFrame) -> DataFrame:
     )
 
 
+def kept_lines(order_lines: DataFrame, *extra: str) -> DataFrame:
+    """Typed lines that pass the keep-filter, copies not yet merged.
+
+    ``extra`` names raw columns to carry along unchanged (a stream keeps its
+    event-time column this way).
+    """
+    return (_typed(order_lines, *extra)
+            .where(F.col("paid_at").isNotNull() & F.col("quantity").isNotNull()
+                   & F.col("price").isNotNull())
+            .drop("paid_at_text"))
+
+
 def line_items(order_lines: DataFrame) -> DataFrame:
     """Clean, typed sale lines with sales amount and calendar features.
 
@@ -67,11 +79,7 @@ def line_items(order_lines: DataFrame) -> DataFrame:
     is one hash aggregation on ``line_id`` (partial aggregation merges copies
     that sit in the same input split before the shuffle).
     """
-    kept = (_typed(order_lines)
-            .where(F.col("paid_at").isNotNull() & F.col("quantity").isNotNull()
-                   & F.col("price").isNotNull())
-            .drop("paid_at_text")
-            .dropDuplicates(["line_id"]))
+    kept = kept_lines(order_lines).dropDuplicates(["line_id"])
     return with_calendar(kept).select(*LINE_ITEM_COLUMNS)
 
 
