@@ -355,10 +355,23 @@ def _clustering(spark: SparkSession, data_dir: str) -> clusters.Clustering:
     return clusters.Clustering(_rfm(spark, data_dir))
 
 
-def _clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    assignments = _clustering(spark, data_dir).assignments()
+CLUSTERING_OUTPUTS = ["cluster_selection", "customer_clusters", "cluster_profiles",
+                      "segment_sizes", "segment_recommendations"]
+
+
+def clustering_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five clustering results from one selection run (one set of k-means fits)."""
+    clustering = _clustering(spark, data_dir)
+    assignments = clustering.assignments()
     profiles = clusters.cluster_profiles_of(assignments)
-    return clusters.customer_clusters_of(assignments, profiles), profiles
+    companies = clusters.customer_clusters_of(assignments, profiles)
+    return {
+        "cluster_selection": clustering.selection(),
+        "customer_clusters": companies,
+        "cluster_profiles": profiles,
+        "segment_sizes": clusters.segment_sizes(companies),
+        "segment_recommendations": clusters.segment_recommendations(profiles),
+    }
 
 
 def cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,19 +379,19 @@ def cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clustered(spark, data_dir)[0]
+    return clustering_results(spark, data_dir)["customer_clusters"]
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clustered(spark, data_dir)[1]
+    return clustering_results(spark, data_dir)["cluster_profiles"]
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.segment_sizes(_clustered(spark, data_dir)[0])
+    return clustering_results(spark, data_dir)["segment_sizes"]
 
 
 def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.segment_recommendations(_clustered(spark, data_dir)[1])
+    return clustering_results(spark, data_dir)["segment_recommendations"]
 
 
 # Forecasting
