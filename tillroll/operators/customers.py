@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import score_bucket, top_rows, with_global_rank
 from tillroll.operators.rollups import span_months, whole_days
+from tillroll.session import checkpoint_dir
 from tillroll.sources.lines import with_lines
 
 RFM_COLUMNS = ["company", "recency", "frequency", "monetary", "first_order", "last_order",
@@ -142,6 +143,11 @@ def customer_rfm_segments(rfm: DataFrame, q: int = 4, order: str = "reference")
     """
     if order not in ("reference", "best_high"):
         raise ValueError("order must be 'reference' or 'best_high'")
+    # The three ranks each sample and sort the companies; cut the lineage
+    # once (one row per company, written to the shared checkpoint folder)
+    # so they do not each re-aggregate the sale lines.
+    checkpoint_dir(rfm.sparkSession)
+    rfm = rfm.checkpoint()
     n = rfm.agg(F.count(F.lit(1))).scalar()
     ranked = with_global_rank(rfm, [F.col("recency").asc(), F.col("company").asc()], "_r")
     ranked = with_global_rank(ranked, [F.col("frequency").desc(), F.col("company").asc()], "_f")
