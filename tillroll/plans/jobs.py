@@ -76,6 +76,11 @@ def order_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.order_ingest_validation(read_table(spark, data_dir, "order_lines"))
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return lines.rejected_lines(read_table(spark, data_dir, "order_lines"))
+
+
 def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir)
 
@@ -222,6 +227,10 @@ def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profitability(spark, data_dir)
 
 
+def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prod.category_monthly_sales(_enriched(spark, data_dir))
+
+
 def rollup_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.rollup_medians(_profitability(spark, data_dir))
 

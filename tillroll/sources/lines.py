@@ -84,7 +84,12 @@ def line_items(order_lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per rejected line_id: line_id, paid_at_text and reason."""
+    """One row per rejected line_id: line_id, paid_at_text and reason.
+
+    The reason is the first failing check (see :data:`REASONS`).  Copies of a
+    line are alike, so the reason is computed per row and the few rejected
+    rows are then merged on ``line_id``; the accepted bulk never shuffles.
+    """
     typed = _typed(order_lines).select("line_id", "paid_at_text", "paid_at", "quantity", "price")
     return (typed.withColumn("reason", _reason(typed))
             .where(F.col("reason") != "accepted")
@@ -168,3 +173,19 @@ SELECT names.reason, CAST(coalesce(sum(counted.n), 0) AS BIGINT) AS row_count
 FROM names LEFT JOIN counted ON names.reason = counted.reason
 GROUP BY names.reason
 """
+
+REJECTED_LINES_SQL = f"""
+WITH per_line AS (
+  SELECT DISTINCT line_id, paid_at AS paid_at_text, lineitem_quantity AS quantity,
+         lineitem_price AS price
+  FROM order_lines),
+parsed AS (SELECT *, {PAID_AT_SQL.replace('paid_at', 'paid_at_text')} AS ts FROM per_line),
+reasons AS (
+  SELECT line_id, paid_at_text,
+         CASE WHEN paid_at_text IS NULL THEN 'missing_paid_at'
+              WHEN ts IS NULL OR ts < TIMESTAMP '0001-01-01' THEN 'bad_paid_at'
+              WHEN quantity IS NULL THEN 'missing_quantity'
+              WHEN price IS NULL THEN 'missing_price' ELSE 'accepted' END AS reason
+  FROM parsed)
+SELECT line_id, paid_at_text, reason FROM reasons WHERE reason <> 'accepted'
+"""
