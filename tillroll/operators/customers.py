@@ -241,6 +241,99 @@ def churn_status_counts(rfm: DataFrame, multiplier: float = 2.0) -> DataFrame:
     return _with_risk(rfm, multiplier).groupBy("at_risk").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def _quarter_end(quarter_start):
+    return F.date_sub(F.add_months(quarter_start, 3), 1)
+
+
+def rfm_snapshots(lines: DataFrame, q: int = 4, order: str = "reference") -> DataFrame:
+    """Recency and frequency scores and segment per company at every quarter end.
+
+    A snapshot holds the sale lines paid before the end of its quarter and
+    scores them as :func:`customer_rfm_segments` scores the whole table:
+    recency counts whole days to the latest payment before the cut, an order
+    counts once it has a line before the cut, ranks break ties by company.
+    A company appears from the quarter of its first order.
+
+    Lines are first reduced to one row per (company, quarter) and one per
+    order, so the largest customer holds at most one row per quarter; the
+    running totals are windows over those rows.  Ranks within a snapshot come
+    from one range-partitioned rank over (quarter, key) minus the rows of
+    earlier quarters, so no snapshot is sorted in a single task.  Tables
+    keyed by quarter alone are bounded by the number of quarters.
+    """
+    if order not in ("reference", "best_high"):
+        raise ValueError("order must be 'reference' or 'best_high'")
+    quarter = F.date_trunc("quarter", F.col("paid_at")).cast("date")
+    co = _companies(lines)
+    per_quarter = co.groupBy("company", quarter.alias("quarter")).agg(
+        F.max("paid_at").alias("_quarter_last"))
+    new_orders = (co.groupBy("order_name", "company").agg(F.min(quarter).alias("quarter"))
+                  .groupBy("company", "quarter").agg(F.count(F.lit(1)).alias("_new_orders")))
+    latest = lines.groupBy(quarter.alias("quarter")).agg(F.max("paid_at").alias("_q_latest"))
+    last_quarter = lines.agg(F.max(quarter)).scalar()
+    if last_quarter is None:
+        return co.sparkSession.createDataFrame(
+            [], "company string, snapshot date, recency long, frequency long, "
+                "recency_score int, frequency_score int, segment string")
+
+    # Every company at every quarter end from its first order on.
+    first = per_quarter.groupBy("company").agg(F.min("quarter").alias("_first"))
+    grid = first.select("company", F.explode(F.sequence(
+        F.col("_first"), F.lit(last_quarter), F.expr("INTERVAL 3 MONTHS"))).alias("quarter"))
+    filled = (grid.join(per_quarter, ["company", "quarter"], "left")
+              .join(new_orders, ["company", "quarter"], "left"))
+    upto = (Window.partitionBy("company").orderBy("quarter")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = filled.select(
+        "company", "quarter",
+        F.max("_quarter_last").over(upto).alias("last_order"),
+        F.coalesce(F.sum("_new_orders").over(upto), F.lit(0)).cast("long").alias("frequency"))
+
+    # Latest payment before each cut: a running max over the quarter table.
+    all_quarters = Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cut_latest = latest.select("quarter", F.max("_q_latest").over(all_quarters).alias("_latest"))
+    scored = running.join(F.broadcast(cut_latest), "quarter", "left").select(
+        "company", "quarter", "frequency",
+        whole_days(F.col("last_order"), F.col("_latest")).alias("recency"))
+
+    checkpoint_dir(scored.sparkSession)
+    scored = scored.checkpoint()
+    sizes = scored.groupBy("quarter").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("quarter", "_n",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = with_global_rank(
+        scored, [F.col("quarter").asc(), F.col("recency").asc(), F.col("company").asc()], "_r")
+    ranked = with_global_rank(
+        ranked, [F.col("quarter").asc(), F.col("frequency").desc(), F.col("company").asc()], "_f")
+    ranked = ranked.join(F.broadcast(offsets), "quarter")
+    buckets = {}
+    for name, col in (("recency_score", "_r"), ("frequency_score", "_f")):
+        bucket = score_bucket(F.col(col) - F.col("_offset"), F.col("_n"), q)
+        buckets[name] = bucket if order == "reference" else (F.lit(q + 1) - bucket).cast("int")
+    return ranked.select(
+        "company", _quarter_end(F.col("quarter")).alias("snapshot"), "recency", "frequency",
+        buckets["recency_score"].alias("recency_score"),
+        buckets["frequency_score"].alias("frequency_score"),
+        rfm_segment_label(buckets["recency_score"], buckets["frequency_score"], q).alias("segment"))
+
+
+def rfm_segment_transitions(snapshots: DataFrame) -> DataFrame:
+    """Companies moving from one segment to another between consecutive quarter ends.
+
+    ``from_segment`` is null for companies whose first order falls in the
+    quarter.  The window per company spans one row per quarter.
+    """
+    prev = Window.partitionBy("company").orderBy("snapshot")
+    moves = snapshots.select(
+        F.date_sub(F.trunc("snapshot", "quarter"), 1).alias("from_snapshot"),
+        F.col("snapshot").alias("to_snapshot"),
+        F.lag("segment").over(prev).alias("from_segment"),
+        F.col("segment").alias("to_segment"))
+    return (moves.groupBy("from_snapshot", "to_snapshot", "from_segment", "to_segment")
+            .agg(F.count(F.lit(1)).alias("companies")))
+
+
 _RFM_SQL = """
 WITH D AS (SELECT max(paid_at) AS d FROM L),
 o AS (SELECT order_name, company, max(paid_at) AS order_date, sum(sales) AS order_total
