@@ -193,6 +193,10 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segments(spark, data_dir)
 
 
+def rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.rfm_snapshots(_lines(spark, data_dir))
+
+
 def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.rfm_segment_transitions(cust.rfm_snapshots(_lines(spark, data_dir)))
 
