@@ -38,16 +38,18 @@ class KeyFilter:
 
     Its size is set by the number of keys, up to ``max_log2_bits`` (16 MB by
     default), so it can always be sent to every task.  With more keys it
-    passes more strangers, which the exact join after it drops.
+    passes more strangers, which the exact join after it drops.  Keys may be
+    minima of hashes, which are small numbers, so slots come from low bits; the
+    lowest is left out, as callers may fix it.
     """
 
     def __init__(self, words: np.ndarray, log2_bits: int) -> None:
-        self.words, self.shift = words, np.uint64(64 - log2_bits)
+        self.words, self.mask = words, np.uint64((1 << log2_bits) - 1)
 
     @classmethod
     def of(cls, keys: DataFrame, column: str, max_log2_bits: int = 27) -> KeyFilter:
         log2_bits = min(max(16, (16 * keys.count()).bit_length()), max_log2_bits)
-        slot = F.shiftrightunsigned(F.col(column), 64 - log2_bits)
+        slot = F.shiftrightunsigned(F.col(column), 1).bitwiseAND(F.lit((1 << log2_bits) - 1))
         found = (keys.select(F.shiftright(slot, 6).alias("word"), F.expr("1L").alias("one"), (slot % 64).cast("int").alias("bit"))
                  .select("word", F.expr("shiftleft(one, bit)").alias("mask"))
                  .groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow())
@@ -56,5 +58,5 @@ class KeyFilter:
         return cls(words, log2_bits)
 
     def maybe(self, keys: np.ndarray) -> np.ndarray:
-        slot = keys >> self.shift
+        slot = keys >> np.uint64(1) & self.mask
         return (self.words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
