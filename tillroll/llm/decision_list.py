@@ -160,9 +160,8 @@ def learn_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     sample = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(labelled_rows))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(sample), "_id")
-    rated = with_statistics(texts, "_text").where(~base_failed())
-    found = rated.select(F.col("_id"), F.col("_label"), *(F.expr(e).cast("double").alias(k) for k, e in FEATURES.items())).limit(2 * labelled_rows).collect()
-    found.sort(key=lambda r: tuple(r))
+    rated = with_statistics(texts, "_text").select("_id", "_label", base_failed().alias("_failed"), *(F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()))
+    found = sorted((r for r in rated.limit(2 * labelled_rows).collect() if not r["_failed"]), key=tuple)
     return learn({k: np.array([r[k] for r in found], float) for k in FEATURES}, np.array([r["_label"] == 0 for r in found], bool))
 
 
@@ -187,6 +186,11 @@ def rate(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFram
 
 
 def drop_poor(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns."""
+    """The rows of ``docs`` that pass, with their own columns.
+
+    A plain filter on ``kept`` would be moved below the statistics, with a copy
+    of their whole computation for every mention.  A condition that names the
+    row number stays above them.
+    """
     rated = rate(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text")), rules, "_text")
-    return rated.where("kept").select("_row.*")
+    return rated.where(F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))).select("_row.*")

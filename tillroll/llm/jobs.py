@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decision_list, decontamination, repeated_spans, simhash
-from tillroll.llm.tables import read
+from tillroll.llm import (byte_bpe, decision_list, decontamination, grade_classifier, recurrent_lm, repeated_spans,
+                          simhash, toxicity, warc)
+from tillroll.llm.tables import read, stored
+from tillroll.session import work_dir
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +58,42 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = decision_list.learn_rules(docs, read(spark, data_dir, "labels"))
     return decision_list.rate(docs, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def _fold(folds: int):
+    """Documents dealt into folds by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document, and whether it is probably fit for use.
+
+    Poor text is graded 0, good but toxic text 1 and good text 2.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    ratings = read(spark, data_dir, "labels").select("doc_id", F.expr("quality * (2 - toxic)").alias("grade"))
+    graded = grade_classifier.grade(docs, grade_classifier.learn_grades(docs, ratings))
+    usable = F.coalesce(F.get("above", F.lit(0)), F.lit(1.0))
+    return graded.select("doc_id", "expected_grade", usable.alias("usable_probability"), (usable >= 0.5).alias("kept"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under the recurrent model and under word counts; one fold in seven is held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = recurrent_lm.score_documents(docs, docs.where(_fold(7) != 2))
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; one fold in four lends no labels."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    index = toxicity.fit(docs, read(spark, data_dir, "labels").where(_fold(4) != 2))
+    return toxicity.rate(docs, index).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder and report every record as read back."""
+    folder = work_dir(spark, "archives")
+    manifest = stored(warc.write_archives(read(spark, data_dir, "pages"), folder), "archive-files")
+    return warc.read_archives(manifest, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
