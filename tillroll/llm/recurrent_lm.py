@@ -32,7 +32,8 @@ CLASS_WORDS = 64
 COUNT_TABLE = 1 << 20
 
 WINDOW = 16
-BATCH_TEXTS = 256
+SIDE_BY_SIDE = 4_000_000
+BATCH_TEXTS = 512
 #: The state runs through every window; each so many, weights learn from one.
 LEARN_EVERY = 4
 
@@ -51,6 +52,23 @@ def _words(batch: pa.RecordBatch, name: str = "_text"):
         yield row, end, np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
+def _many_words(batch: pa.RecordBatch):
+    """As :func:`_words`, for as many texts at once as hold about ``SIDE_BY_SIDE`` words.
+
+    Texts read side by side share the cost of a step, so a few long ones among
+    many take little longer than alone.
+    """
+    held, size = [], 0
+    for part in _words(batch):
+        held.append(part)
+        size += len(part[2])
+        if size >= SIDE_BY_SIDE or part[1] == batch.num_rows:
+            starts = np.cumsum([0, *(len(p[2]) for p in held)])
+            bounds = np.concatenate([[0], *(p[3][1:] + start for p, start in zip(held, starts))])
+            yield held[0][0], part[1], np.concatenate([p[2] for p in held]), bounds
+            held, size = [], 0
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts of the column ``_text``, words as hashes."""
     def run(batches):
@@ -82,6 +100,10 @@ class Counts:
         by = np.argsort(words)
         return cls(words[by], counts[by], by.astype(np.int32), total["n"], total["v"])
 
+    def most_frequent(self, size: int) -> Counts:
+        own = self.ranks < size
+        return Counts(self.words[own], self.counts[own], self.ranks[own], self.tokens, self.distinct)
+
     def find(self, words: np.ndarray) -> np.ndarray:
         """Place of each word in the table, or -1."""
         if not len(self.words):
@@ -122,32 +144,38 @@ class Model:
 
         With ``learn``, adds the gradients of its mean to it and returns that of the states.
         """
-        w, rows = self.weights, np.arange(len(words))
-        group = words // CLASS_WORDS
-        scores = states @ w["class"] + w["class_bias"]
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        scores /= scores.sum(axis=1, keepdims=True)
-        logs = np.log(scores[rows, group])
-        back = None
+        w, group, back = self.weights, words // CLASS_WORDS, None
+
+        def choose(states, weights, bias, target):
+            """Log probability of the targets, and their gradient by score."""
+            # States lie within -1 and 1, so scores stay small enough for exp.
+            scores = states @ weights
+            scores += bias
+            at = np.arange(len(target)), target
+            picked = scores[at]
+            np.exp(scores, out=scores)
+            total = scores @ np.ones(scores.shape[1], np.float32)
+            if learn is not None:
+                scores /= total[:, None]
+                scores[at] -= 1
+            return picked - np.log(total), scores
+
+        logs, errors = choose(states, w["class"], w["class_bias"], group)
         if learn is not None:
-            scores[rows, group] -= 1
-            learn["class"] += states.T @ scores
-            learn["class_bias"] += scores.sum(axis=0)
-            back = scores @ w["class"].T
+            learn["class"] += states.T @ errors
+            learn["class_bias"] += errors.sum(axis=0)
+            back = errors @ w["class"].T
         order = np.argsort(group.astype(np.uint8), kind="stable")
         bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             at = order[bounds[c]:bounds[c + 1]]
-            inner, target, place = states[at], words[at] % CLASS_WORDS, np.arange(len(at))
-            scores = inner @ w["word"][c] + w["word_bias"][c]
-            scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-            scores /= scores.sum(axis=1, keepdims=True)
-            logs[at] += np.log(scores[place, target])
+            inner = states[at]
+            found, errors = choose(inner, w["word"][c], w["word_bias"][c], words[at] % CLASS_WORDS)
+            logs[at] += found
             if learn is not None:
-                scores[place, target] -= 1
-                learn["word"][c] += inner.T @ scores
-                learn["word_bias"][c] += scores.sum(axis=0)
-                back[at] += scores @ w["word"][c].T
+                learn["word"][c] += inner.T @ errors
+                learn["word_bias"][c] += errors.sum(axis=0)
+                back[at] += errors @ w["word"][c].T
         return logs, back
 
     def read(self, words: np.ndarray, bounds: np.ndarray, optimiser: Adam | None = None) -> np.ndarray:
@@ -155,9 +183,9 @@ class Model:
         logs = np.zeros(len(words), np.float32)
         lengths = np.diff(bounds)
         by_length = np.argsort(-lengths, kind="stable")
-        width = len(by_length) if optimiser is None else BATCH_TEXTS
+        width = 2048 if optimiser is None else BATCH_TEXTS
         turn = 0
-        for start in range(0, len(by_length), width or 1):
+        for start in range(0, len(by_length), width):
             texts = by_length[start:start + width]
             begin, length = bounds[texts], lengths[texts]
             state = np.zeros((len(texts), self.hidden), np.float32)
@@ -184,8 +212,8 @@ class Model:
                     self._backward(tape, np.split(back, np.cumsum([len(s) for s in states])[:-1]), grads)
                     optimiser.update(self.weights, grads, len(flat))
                 else:
-                    for i in range(0, len(flat), 1 << 15):
-                        logs[place[i:i + (1 << 15)]] = self.output(flat[i:i + (1 << 15)], words[place[i:i + (1 << 15)]])[0]
+                    for i in range(0, len(flat), 1 << 14):
+                        logs[place[i:i + (1 << 14)]] = self.output(flat[i:i + (1 << 14)], words[place[i:i + (1 << 14)]])[0]
         return logs
 
     def _backward(self, tape, backs, grads) -> None:
@@ -229,10 +257,12 @@ def _model_words(counts: Counts, found: np.ndarray, size: int) -> np.ndarray:
 
 def train(texts: DataFrame, counts: Counts) -> Model:
     """A model trained on every row of the column ``_text``; the mean over tasks of their weights."""
+    counts = counts.most_frequent(CLASSES * CLASS_WORDS)
+
     def run(batches):
         model, optimiser, seen = Model(counts), Adam(), 0
         for batch in batches:
-            for _, _, words, bounds in _words(batch):
+            for _, _, words, bounds in _many_words(batch):
                 model.read(_model_words(counts, counts.find(words), model.size), bounds, optimiser)
                 seen += len(words)
         if seen:
@@ -280,7 +310,7 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_i
         model.weights = weights
         plain = np.append(np.log10(counts.counts + 1.0), 0.0)
         for batch in batches:
-            for row, end, words, bounds in _words(batch):
+            for row, end, words, bounds in _many_words(batch):
                 found = counts.find(words)
                 own = _model_words(counts, found, model.size)
                 logs = model.read(own, bounds) / np.log(10)
