@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import score_bucket, top_rows, with_global_rank
 from tillroll.operators.rollups import span_months, whole_days
-from tillroll.session import checkpoint_dir
+from tillroll.session import stored
 from tillroll.sources.lines import with_lines
 
 RFM_COLUMNS = ["company", "recency", "frequency", "monetary", "first_order", "last_order",
@@ -143,11 +143,9 @@ def customer_rfm_segments(rfm: DataFrame, q: int = 4, order: str = "reference")
     """
     if order not in ("reference", "best_high"):
         raise ValueError("order must be 'reference' or 'best_high'")
-    # The three ranks each sample and sort the companies; cut the lineage
-    # once (one row per company, written to the shared checkpoint folder)
-    # so they do not each re-aggregate the sale lines.
-    checkpoint_dir(rfm.sparkSession)
-    rfm = rfm.checkpoint()
+    # The count and the three ranks all read the companies: store them once
+    # so they do not each aggregate the sale lines again.
+    rfm = stored(rfm, "rfm")
     n = rfm.agg(F.count(F.lit(1))).scalar()
     ranked = with_global_rank(rfm, [F.col("recency").asc(), F.col("company").asc()], "_r")
     ranked = with_global_rank(ranked, [F.col("frequency").desc(), F.col("company").asc()], "_f")
@@ -180,7 +178,7 @@ def rfm_distribution(rfm: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
     lo, w = F.col("lo"), F.col("w")
     raw = F.when(w > 0, F.least(F.lit(bins - 1), F.floor((F.col("v") - lo) / w))).otherwise(F.lit(0))
-    binned = long.join(stats, "measure").withColumn("raw", raw.cast("int"))
+    binned = long.join(F.broadcast(stats), "measure").withColumn("raw", raw.cast("int"))
     fixed = (F.when((F.col("raw") > 0) & (F.col("v") < lo + F.col("raw") * w), F.col("raw") - 1)
              .when((F.col("raw") < bins - 1) & (w > 0) & (F.col("v") >= lo + (F.col("raw") + 1) * w),
                    F.col("raw") + 1)
@@ -296,8 +294,7 @@ def rfm_snapshots(lines: DataFrame, q: int = 4, order: str = "reference") -> Dat
         "company", "quarter", "frequency",
         whole_days(F.col("last_order"), F.col("_latest")).alias("recency"))
 
-    checkpoint_dir(scored.sparkSession)
-    scored = scored.checkpoint()
+    scored = stored(scored, "rfm-snapshots")
     sizes = scored.groupBy("quarter").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("quarter", "_n",
@@ -467,3 +464,38 @@ spine AS (SELECT st.measure, CAST(i AS INTEGER) AS bin, st.lo + i * st.w AS lowe
           FROM st, range(20) r(i))
 SELECT spine.measure, spine.bin, spine.lower, spine.upper, CAST(coalesce(cnt.companies, 0) AS BIGINT) AS companies
 FROM spine LEFT JOIN cnt ON spine.measure = cnt.measure AND spine.bin = cnt.bin""")
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Companies and sales per month since the first order, by month of first order.
+
+    A cohort has a row for every month up to the last month with sales,
+    months without lines included.  Lines are first summed per company and
+    month, so only those sums are joined.
+    """
+    monthly = (lines.where(F.col("company").isNotNull())
+               .groupBy("company", F.to_date(F.trunc("paid_at", "month")).alias("month")).agg(F.sum("sales").alias("sales")))
+    first = monthly.groupBy("company").agg(F.min("month").alias("cohort_month"))
+    active = (monthly.join(first, "company").groupBy("cohort_month", "month")
+              .agg(F.count(F.lit(1)).alias("active_companies"), F.sum("sales").alias("sales")))
+    # One row per calendar month of the data.
+    sizes = active.where("month = cohort_month").select("cohort_month", F.col("active_companies").alias("cohort_size"))
+    last = active.agg(F.max("month").alias("last"))
+    spine = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_size", F.explode(F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    companies = F.coalesce("active_companies", F.lit(0))
+    return spine.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
+        companies.alias("active_companies"), (F.lit(100.0) * companies / F.col("cohort_size")).alias("retention_pct"),
+        F.coalesce("sales", F.lit(0.0)).alias("sales"))
+
+
+COHORT_RETENTION_SQL = with_lines("""
+WITH M AS (SELECT company, date_trunc('month', paid_at)::DATE AS month, sum(sales) AS sales
+        FROM L WHERE company IS NOT NULL GROUP BY 1, 2),
+C AS (SELECT company, min(month) AS cohort FROM M GROUP BY 1),
+S AS (SELECT cohort, count(*) AS size FROM C GROUP BY 1),
+T AS (SELECT cohort, size, unnest(generate_series(cohort::TIMESTAMP, (SELECT max(month) FROM M)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month FROM S)
+SELECT T.cohort AS cohort_month, datediff('month', T.cohort, T.month) AS months_since, any_value(size) AS cohort_size,
+       count(M.company) AS active_companies, 100.0 * count(M.company) / any_value(size) AS retention_pct, coalesce(sum(M.sales), 0) AS sales
+FROM T LEFT JOIN (M JOIN C USING (company)) ON C.cohort = T.cohort AND M.month = T.month GROUP BY 1, 2, T.month""")

@@ -201,6 +201,10 @@ def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.rfm_segment_transitions(cust.rfm_snapshots(_lines(spark, data_dir)))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.cohort_retention(_lines(spark, data_dir))
+
+
 def rfm_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.rfm_distribution(_rfm(spark, data_dir))
 

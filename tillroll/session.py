@@ -6,7 +6,7 @@ import tempfile
 from types import ModuleType
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the analytics expect: UTC calendar, adaptive execution
 # (runtime coalescing, skew-join splitting, broadcast of small join sides
@@ -72,6 +72,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read from there.
+
+    Everything after it then sees the same rows in the same files, also after
+    an executor is lost.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module: ModuleType) -> None:
     """Send ``module``'s functions to Python workers by value.
 
