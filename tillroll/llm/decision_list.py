@@ -189,8 +189,9 @@ def drop_poor(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> Dat
     """The rows of ``docs`` that pass, with their own columns.
 
     A plain filter on ``kept`` would be moved below the statistics, with a copy
-    of their whole computation for every mention.  A condition that names the
-    row number stays above them.
+    of their whole computation for every mention.  Filters do not move below a
+    column of row numbers, so one is added and named in the condition.
     """
     rated = rate(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text")), rules, "_text")
-    return rated.where(F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))).select("_row.*")
+    numbered = rated.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("_number") >= 0)).select("_row.*")

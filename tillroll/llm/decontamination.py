@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import bytetext
-from tillroll.llm.tables import KeyFilter, row_keys, stored
+from tillroll.llm.tables import KeyFilter, row_keys
+from tillroll.session import stored
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (byte_bpe, decision_list, decontamination, grade_classifier, recurrent_lm, repeated_spans,
                           simhash, toxicity, warc)
-from tillroll.llm.tables import read, stored
-from tillroll.session import work_dir
+from tillroll.llm.tables import read
+from tillroll.session import stored, work_dir
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

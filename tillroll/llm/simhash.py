@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import bytetext
 from tillroll.llm.components import connected_components
-from tillroll.llm.tables import row_keys, stored
+from tillroll.llm.tables import row_keys
+from tillroll.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

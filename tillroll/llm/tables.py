@@ -6,24 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import work_dir
-
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read from there.
-
-    Later steps then start from files that every executor sees, also after
-    one is lost, instead of computing ``df`` again.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_keys(id_col: str, text_col: str) -> list[Column]:
     """Two longs that find a row again by its content.
 
