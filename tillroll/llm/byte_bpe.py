@@ -54,6 +54,13 @@ def encoder(vocabulary: Vocabulary):
     return tiktoken.Encoding("corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.tokens(), special_tokens={})
 
 
+def _parts(batches, rows: int = 512):
+    """Batches of few rows, so that results do not pile up beside their texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def encode_text(vocabulary: Vocabulary, text: str) -> bytes:
     return np.asarray(encoder(vocabulary).encode_to_numpy(text, disallowed_special=()), "<u4").tobytes()
 
@@ -99,7 +106,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     texts = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             ids = pa.array([encode_text(vocabulary, text.as_py()) for text in batch.column(batch.num_columns - 1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], "ids"])
 
@@ -128,7 +135,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", dec
         table = [b""] * (tokens[-1][1] + 1)
         for token, rank in tokens:
             table[rank] = token
-        for batch in batches:
+        for batch in _parts(batches):
             at = batch.schema.get_field_index(ids_col)
             decoded = pa.array([b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(at)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, decoded_col])
