@@ -35,9 +35,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per document its packed token ids and their number, proven to decode to the text."""
+    """Per document its packed token ids and their number, with the digest of what they decode to.
+
+    The ids are stored before they are decoded, so a core never runs an
+    encoding and a decoding Python process side by side.
+    """
     vocabulary = jobs.vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.decode(stored(byte_bpe.encode(docs, vocabulary), "token-ids"), vocabulary)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
