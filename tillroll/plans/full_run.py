@@ -32,7 +32,7 @@ from tillroll.session import work_dir
 
 # Results written by every run, in the order they are computed.
 ANALYSIS_OUTPUTS = [
-    "paid_at_parse", "order_ingest_validation", "line_items", "products_with_margins",
+    "paid_at_parse", "order_ingest_validation", "line_items", "rejected_lines", "products_with_margins",
     "enriched_orders", "duplicate_keys", "table_profile", "data_span_months",
     "daily_sales", "monthly_sales", "weekly_sales", "hourly_distribution",
     "day_of_week_sales", "calendar_month_sales", "daily_total_avg", "monthly_mean_sale",
@@ -45,8 +45,8 @@ ANALYSIS_OUTPUTS = [
     "profitability_matrix", "category_dashboard", "sku_price_performance",
     "category_profit_by_sku_totals", "units_by_type_sku_category",
     "lines_by_month_type_category", "sale_averages", "monthly_diff", "seasonal_decomposition",
-    "sales_trend", "kpi_summary", "top_searches", "search_gap", "unmet_demand",
-    "basket_stats", "frequent_itemsets", "association_rules", "item_cooccurrence",
+    "sales_trend", "kpi_summary", "top_searches", "ranked_searches", "search_gap", "unmet_demand",
+    "basket_stats", "rule_mining_status", "frequent_itemsets", "association_rules", "item_cooccurrence",
     "product_bundles", "executive_findings", "cluster_selection", "customer_clusters",
     "cluster_profiles", "segment_sizes", "segment_recommendations",
 ]
@@ -54,7 +54,7 @@ ANALYSIS_OUTPUTS = [
 # Forecasting results, written only when forecasting is enabled.
 FORECAST_OUTPUTS = [
     "lag_features", "scaled_lag_features", "lag_regression", "one_step_forecast",
-    "last_n_actuals", "forecast_input", "forecast_split", "trend_seasonal_forecast",
+    "last_n_actuals", "forecast_input", "forecast_split", "forecast_split_sizes", "trend_seasonal_forecast",
     "seasonal_ar_forecast", "yearly_grid_forecast", "forecast_accuracy",
     "forecast_model_comparison",
 ]

@@ -21,7 +21,7 @@ from tillroll.operators import search
 from tillroll.operators import products as prod
 from tillroll.operators import rollups as roll
 from tillroll.operators import timeseries as ts
-from tillroll.session import ensure_utc
+from tillroll.session import ensure_utc, stored
 from tillroll.sources import catalog, lines, paid_at
 from tillroll.sources.tables import read_table
 
@@ -331,6 +331,11 @@ def top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_searches(read_table(spark, data_dir, "search_terms"))
 
 
+def ranked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search phrase with its count and rank."""
+    return search.top_searches(read_table(spark, data_dir, "search_terms"), top_n=None)
+
+
 def search_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_gap(spark, data_dir)
 
@@ -346,13 +351,19 @@ def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, data_dir: str, keep_items: bool = False) -> DataFrame:
-    return basket.association_rules(_itemsets(spark, data_dir), keep_items=keep_items)
+    # Rules read the item sets three times; stored, they are mined once.
+    return basket.association_rules(stored(_itemsets(spark, data_dir), "item-sets"), keep_items=keep_items)
 
 
 def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.basket_stats(_enriched(spark, data_dir))
 
 
+def rule_mining_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether there are enough baskets for association rules, and the reason if not."""
+    return basket.rule_mining_status(basket_stats(spark, data_dir))
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _itemsets(spark, data_dir)
 
@@ -429,6 +440,11 @@ def forecast_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir)
 
 
+def forecast_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that the forecast models are fitted on and scored on."""
+    return fc.split_sizes(_split(spark, data_dir))
+
+
 def lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.lag_regression(_lags(spark, data_dir))
 
