@@ -2,7 +2,7 @@
 
 :func:`full_analysis_run` computes each result of :mod:`tillroll.plans.jobs`
 with its default parameters and writes it as its own Parquet table,
-``<out_dir>/<name>``, replacing any earlier version.  It returns one row per
+``<out_dir>/<name>``; an earlier version moves to ``<out_dir>/_earlier``.  It returns one row per
 table written: the table name and its row count, read back from the table.
 
 Outputs are published atomically: a result is written in full to a staging
@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import jobs
 from tillroll.session import work_dir
+from tillroll.sources.tables import CSV_OPTIONS
 
 # Results written by every run, in the order they are computed.
 ANALYSIS_OUTPUTS = [
-    "paid_at_parse", "order_ingest_validation", "line_items", "rejected_lines", "products_with_margins",
+    "paid_at_parse", "order_ingest_validation", "line_items", "order_filled_lines", "rejected_lines",
+    "company_name_merge", "line_items_by_canonical_company", "products_with_margins",
     "enriched_orders", "duplicate_keys", "table_profile", "data_span_months",
     "daily_sales", "monthly_sales", "weekly_sales", "hourly_distribution",
     "day_of_week_sales", "calendar_month_sales", "daily_total_avg", "monthly_mean_sale",
@@ -45,21 +47,36 @@ ANALYSIS_OUTPUTS = [
     "profitability_matrix", "category_dashboard", "sku_price_performance",
     "category_profit_by_sku_totals", "units_by_type_sku_category",
     "lines_by_month_type_category", "sale_averages", "monthly_diff", "seasonal_decomposition",
-    "sales_trend", "kpi_summary", "top_searches", "ranked_searches", "search_gap", "unmet_demand",
+    "sales_trend", "kpi_summary", "top_searches", "ranked_searches", "search_gap", "unmet_demand", "search_to_sales_by_category",
     "basket_stats", "rule_mining_status", "frequent_itemsets", "association_rules", "item_cooccurrence",
-    "product_bundles", "executive_findings", "cluster_selection", "customer_clusters",
+    "product_bundles", "cross_sell_recommendations", "executive_findings", "cluster_selection", "customer_clusters",
     "cluster_profiles", "segment_sizes", "segment_recommendations",
 ]
 
 # Forecasting results, written only when forecasting is enabled.
 FORECAST_OUTPUTS = [
     "lag_features", "scaled_lag_features", "lag_regression", "one_step_forecast",
-    "last_n_actuals", "forecast_input", "forecast_split", "forecast_split_sizes", "trend_seasonal_forecast",
+    "last_n_actuals", "forecast_input", "forecast_split", "forecast_split_sizes", "trend_seasonal_forecast", "forecast_components",
     "seasonal_ar_forecast", "yearly_grid_forecast", "forecast_accuracy",
     "forecast_model_comparison",
 ]
 
 
+# Results that people open in spreadsheets.
+SPREADSHEET_OUTPUTS = [
+    "top_customers_by_revenue", "customer_type_breakdown", "top_skus_per_customer", "transaction_rates", "unit_rates",
+    "customer_rfm_segments", "top_products_by_revenue", "category_profitability", "profitability_matrix",
+    "category_dashboard", "monthly_sales", "weekly_sales", "hourly_distribution", "day_of_week_sales",
+    "geographic_sales", "discount_impact", "top_searches", "search_gap", "unmet_demand", "association_rules",
+    "at_risk_customers", "cluster_profiles", "customer_clusters", "segment_recommendations",
+    "trend_seasonal_forecast", "seasonal_ar_forecast", "forecast_model_comparison",
+]
+
+# The job that gives all rows of a result that is otherwise cut to its top.
+WHOLE_RANKINGS = {"top_customers_by_revenue": "ranked_customers", "top_products_by_revenue": "ranked_products",
+                  "top_searches": "ranked_searches"}
+
+
 def output_names(with_forecast: bool = True) -> list[str]:
     """Names of the tables a run writes."""
     return ANALYSIS_OUTPUTS + (FORECAST_OUTPUTS if with_forecast else [])
@@ -71,20 +88,24 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def publish(spark: SparkSession, df: DataFrame, staging: str, target: str) -> None:
+def publish(spark: SparkSession, df: DataFrame, staging: str, target: str, earlier: str,
+            file_format: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write ``df`` in full to ``staging``, then move it onto ``target``.
 
-    The earlier version of ``target`` is removed just before the rename, so
-    a reader sees the old table, no table, or the new table, never a part.
+    An earlier version of ``target`` is moved to ``earlier`` just before, so a
+    reader sees the old table, no table, or the new table, never a part.
     """
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").options(**(options or {})).format(file_format).save(staging)
     fs, src = _hadoop_path(spark, staging)
     _, dst = _hadoop_path(spark, target)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     if fs.exists(dst):
-        fs.delete(dst, True)
+        _, old = _hadoop_path(spark, earlier)
+        fs.mkdirs(old.getParent())
+        if not fs.rename(dst, old):
+            raise OSError(f"could not move {target} to {earlier}")
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {target}")
 
@@ -105,7 +126,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str,
     names = [n for n in (outputs or wanted) if n in wanted]
     find = job or (lambda name: getattr(jobs, name))
     out = out_dir.rstrip("/")
-    staging = f"{out}/_staging/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = f"{out}/_staging/{run}"
 
     shared = [jobs.line_items(spark, data_dir), jobs.enriched_orders(spark, data_dir)]
     for df in shared:
@@ -118,7 +140,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str,
                 result = clustered[name]
             else:
                 result = find(name)(spark, data_dir)
-            publish(spark, result, f"{staging}/{name}", f"{out}/{name}")
+            publish(spark, result, f"{staging}/{name}", f"{out}/{name}", f"{out}/_earlier/{run}/{name}")
     finally:
         for df in shared:
             df.unpersist()
@@ -135,6 +157,35 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str,
     return report
 
 
+def export_results_csv(spark: SparkSession, data_dir: str, out_dir: str,
+                       outputs: Sequence[str] = tuple(SPREADSHEET_OUTPUTS)) -> DataFrame:
+    """Write results as CSV folders under ``out_dir``; return (output, header, row_count).
+
+    Rankings are written whole, not only their top rows.  Earlier versions move
+    to ``<out_dir>/_earlier``.
+    """
+    out, run = out_dir.rstrip("/"), uuid.uuid4().hex
+    clustered: dict[str, DataFrame] = {}
+    report = spark.createDataFrame([], "output string, header string, row_count bigint")
+    for name in outputs:
+        if name in jobs.CLUSTERING_OUTPUTS:
+            clustered = clustered or jobs.clustering_results(spark, data_dir)
+            result = clustered[name]
+        else:
+            result = getattr(jobs, WHOLE_RANKINGS.get(name, name))(spark, data_dir)
+        publish(spark, result, f"{out}/_staging/{run}/{name}", f"{out}/{name}", f"{out}/_earlier/{run}/{name}", "csv", CSV_OPTIONS)
+        text = ", ".join(f"`{c}` string" for c in result.columns)
+        written = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(text).csv(f"{out}/{name}")
+        report = report.unionByName(written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("output"), F.lit(",".join(result.columns)).alias("header"), "row_count"))
+    return report
+
+
+def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the results for spreadsheets into a fresh folder under the checkpoint folder."""
+    return export_results_csv(spark, data_dir, work_dir(spark, "results-csv"))
+
+
 def full_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis into a fresh folder under the checkpoint folder."""
     return full_analysis_run(spark, data_dir, work_dir(spark, "full-analysis"))

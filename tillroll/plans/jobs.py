@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import basket
 from tillroll.operators import clusters
+from tillroll.operators import companies
 from tillroll.operators import customers as cust
 from tillroll.operators import forecast as fc
 from tillroll.operators import kpi
@@ -85,6 +86,21 @@ def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir)
 
 
+def order_filled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines, with order-level fields filled from other lines of the order."""
+    ensure_utc(spark)
+    return lines.order_filled_lines(read_table(spark, data_dir, "order_lines"))
+
+
+def company_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies.company_name_merge(read_table(spark, data_dir, "order_lines"))
+
+
+def line_items_by_canonical_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale lines with every spelling of a company under one name."""
+    return companies.with_canonical_company(_lines(spark, data_dir), company_name_merge(spark, data_dir))
+
+
 def products_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(spark, data_dir)
 
@@ -331,6 +347,16 @@ def top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_searches(read_table(spark, data_dir, "search_terms"))
 
 
+def ranked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company with its revenue and shares."""
+    return cust.top_customers_by_revenue(_lines(spark, data_dir), top_n=None)
+
+
+def ranked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with its revenue and units."""
+    return prod.top_products_by_revenue(_enriched(spark, data_dir), top_n=None)
+
+
 def ranked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search phrase with its count and rank."""
     return search.top_searches(read_table(spark, data_dir, "search_terms"), top_n=None)
@@ -344,6 +370,11 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.unmet_demand(_search_gap(spark, data_dir))
 
 
+def search_to_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_to_sales_by_category(
+        _search_gap(spark, data_dir), _catalog(spark, data_dir), _enriched(spark, data_dir))
+
+
 # Market basket
 
 def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,6 +403,10 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rules(spark, data_dir)
 
 
+def cross_sell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.cross_sell_recommendations(_enriched(spark, data_dir), _rules(spark, data_dir, keep_items=True))
+
+
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.item_cooccurrence(_enriched(spark, data_dir),
                                     _rules(spark, data_dir, keep_items=True))
@@ -457,6 +492,10 @@ def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.trend_seasonal_forecast(_split(spark, data_dir))
 
 
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_components(_split(spark, data_dir))
+
+
 def seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.seasonal_ar_forecast(_split(spark, data_dir))
 

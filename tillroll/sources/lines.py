@@ -20,6 +20,9 @@ LINE_ITEM_COLUMNS = [
     "sales", "year", "month", "day", "hour", "day_of_year", "weekday", "week",
 ]
 
+# Fields of the whole order, which an export may print on one of its lines only.
+ORDER_FIELDS = ["company", "customer_type", "paid_at", "total", "discount_amount", "shipping_province"]
+
 # Validation reasons, in the order they are tested.
 REASONS = ["duplicate", "missing_paid_at", "bad_paid_at", "missing_quantity",
            "missing_price", "accepted"]
@@ -83,6 +86,27 @@ def line_items(order_lines: DataFrame) -> DataFrame:
     return with_calendar(kept).select(*LINE_ITEM_COLUMNS)
 
 
+def order_filled_lines(order_lines: DataFrame) -> DataFrame:
+    """Sale lines after order-level fields were filled from other lines of their order.
+
+    Some orders carry company, type, payment time, total, discount and province
+    on one line only.  A null field takes the value of the order's line with the
+    smallest ``line_id`` that has it; a payment time must parse to be lent.
+    Lines without an order name are left as they are.  ``recovered`` marks lines
+    that :func:`line_items` lacks because their own payment time is null.
+    """
+    def lent(field: str):
+        known = parse_paid_at(F.col(field)) if field == "paid_at" else F.col(field)
+        return F.min(F.when(known.isNotNull(), F.struct("line_id", field)))[field].alias(f"_{field}")
+
+    donors = order_lines.where(F.col("order_name").isNotNull()).groupBy("order_name").agg(*map(lent, ORDER_FIELDS))
+    filled = order_lines.join(donors, "order_name", "left").select(
+        *[F.coalesce(c, f"_{c}").alias(c) if c in ORDER_FIELDS else c for c in order_lines.columns],
+        F.col("paid_at").isNull().alias("recovered"))
+    kept = kept_lines(filled, "recovered").dropDuplicates(["line_id"])
+    return with_calendar(kept).select(*LINE_ITEM_COLUMNS, "recovered")
+
+
 def rejected_lines(order_lines: DataFrame) -> DataFrame:
     """One row per rejected line_id: line_id, paid_at_text and reason.
 
@@ -152,6 +176,19 @@ def with_lines(sql: str) -> str:
 
 LINE_ITEMS_SQL = with_lines("SELECT * FROM L")
 
+_VALID_TIME = f"{PAID_AT_SQL} >= TIMESTAMP '0001-01-01'"
+
+ORDER_FILLED_LINES_SQL = f"""
+WITH donors AS (
+  SELECT order_name, {", ".join(
+    f"arg_min({c}, line_id) FILTER (WHERE {_VALID_TIME if c == 'paid_at' else c + ' IS NOT NULL'}) AS _{c}" for c in ORDER_FIELDS)}
+  FROM order_lines GROUP BY order_name),
+filled AS (
+  SELECT o.* REPLACE ({", ".join(f"coalesce(o.{c}, d._{c}) AS {c}" for c in ORDER_FIELDS)})
+  FROM order_lines o LEFT JOIN donors d ON o.order_name = d.order_name),
+{LINE_ITEMS_CTE.replace("FROM order_lines", "FROM filled")}
+SELECT *, line_id IN (SELECT line_id FROM order_lines WHERE paid_at IS NULL) AS recovered FROM L"""
+
 ORDER_INGEST_VALIDATION_SQL = f"""
 WITH per_line AS (
   SELECT line_id, count(*) AS copies, any_value(paid_at) AS paid_at_text,

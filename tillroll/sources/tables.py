@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,10 @@ NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
                "n/a", "nan", "null"]
 
 
+# CSV that spreadsheets and :func:`read_sheet_csv` read back unchanged.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 @dataclass(frozen=True)
 class Tables:
     """The raw inputs of one analysis, as DataFrames."""
@@ -112,6 +116,35 @@ def read_tables(spark: SparkSession, base_dir: str) -> Tables:
                     ("order_lines", "products", "categories", "search_terms")))
 
 
+def _named(raw: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """The known columns, found by their export header or by their own name."""
+    found = {column: header for header, column in headers.items() if header in raw.columns}
+    return raw.select(*[F.col(f"`{found.get(c, c)}`").alias(c) for c in headers.values() if c in found or c in raw.columns])
+
+
+# A text in pieces: each escape that names a character, plain runs, other backslashes.
+# Halves of a surrogate pair name a character only together.
+_TEXT_PIECES = (r"""\\x[0-9a-fA-F]{2}|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"""
+                r"""|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4}|\\U(?!0000[dD][89a-fA-F])00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}"""
+                r"""|\\[t'"\\]|[^\\]+|\\""")
+
+
+def decode_escapes(text: Column) -> Column:
+    r"""Backslash escapes (``\xHH \uHHHH \UHHHHHHHH \t \' \" \\``) as the characters they name, decoded once."""
+    def character(piece: Column) -> Column:
+        kind, rest = F.substring(piece, 1, 2), F.substring(piece, 3, 99)
+        return (F.when(F.length(piece) < 2, piece)
+                .when(kind.isin("\\x", "\\U") | ((kind == "\\u") & (F.length(piece) == 6)),
+                      F.decode(F.unhex(F.lpad(rest, 8, "0")), "UTF-32"))
+                .when(kind == "\\u", F.decode(F.unhex(F.replace(rest, F.lit("\\u"), F.lit(""))), "UTF-16BE"))
+                .when(kind == "\\t", F.lit("\t"))
+                .when(kind.isin("\\'", '\\"', "\\\\"), F.substring(piece, 2, 1))
+                .otherwise(piece))
+
+    pieces = F.regexp_extract_all(text, F.lit(_TEXT_PIECES), F.lit(0))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(F.transform(pieces, character), "")).otherwise(text)
+
+
 def _null_tokens_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     return df.select(*[
@@ -136,8 +169,7 @@ def read_order_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("escape", '"').option("encoding", "UTF-8").csv(path))
-    renamed = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in ORDER_EXPORT_HEADERS.items()
-                           if h in raw.columns])
+    renamed = _named(raw, ORDER_EXPORT_HEADERS)
     cleaned = _null_tokens_to_null(renamed, renamed.columns)
     typed = _typed_from_text(cleaned, ORDER_LINES_SCHEMA)
     missing = [f for f in ORDER_LINES_SCHEMA.fields if f.name not in typed.columns]
@@ -148,9 +180,14 @@ def read_order_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_sheet_csv(spark: SparkSession, path: str, schema: T.StructType,
                    headers: dict[str, str], encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a catalog or margin sheet exported as CSV (Latin-1 by default)."""
+    """Read a catalog or margin sheet exported as CSV (Latin-1 by default).
+
+    Null tokens become NULL, then backslash escapes in text are decoded.
+    """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("escape", '"').option("encoding", encoding).csv(path))
-    renamed = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in headers.items() if h in raw.columns])
+    renamed = _named(raw, headers)
     cleaned = _null_tokens_to_null(renamed, renamed.columns)
-    return _typed_from_text(cleaned, schema)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    decoded = cleaned.select(*[decode_escapes(F.col(c)).alias(c) if c in texts else c for c in cleaned.columns])
+    return _typed_from_text(decoded, schema)
