@@ -9,7 +9,9 @@ def test_block_bounds_lose_no_neighbour():
     rng = np.random.default_rng(0)
     vectors = (rng.random((1000, 30)) * (rng.random((1000, 30)) < 0.1)).astype(np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    index = toxicity.Index(np.arange(30, dtype=np.uint64), np.ones(30), vectors, rng.random(1000) < 0.5, np.arange(1000), 0.1)
+    word, example = np.nonzero(vectors.T)
+    index = toxicity.Index(np.arange(30, dtype=np.uint64), np.ones(30), np.searchsorted(word, np.arange(31)), example, vectors[example, word],
+                           rng.random(1000) < 0.5, np.arange(1000), 0.1)
     for _ in range(50):
         words = np.sort(rng.choice(30, 4, replace=False))
         values = index.vector(words, rng.integers(1, 5, 4))
@@ -36,6 +38,17 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(r["evidence"][0]["toxic"] for r in unseen if r["doc_id"] % 6 == 0)
 
 
+def test_copy_of_an_example_without_telling_words(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"w{int(w)}" for w in rng.integers(0, 3000, 40))) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(1000, rows[7][1])], "doc_id long, text string")
+    index = toxicity.fit(docs, spark.createDataFrame([(i, int(i % 10 == 7)) for i in range(300)], "doc_id long, toxic int"))
+    assert sorted(index.ids) == list(range(300))
+    copy = toxicity.rate(docs.where("doc_id = 1000"), index).first()
+    assert copy["score"] >= 0.3
+    assert copy["evidence"][0]["id"] == 7 and abs(copy["evidence"][0]["similarity"] - 1) < 1e-5
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     index = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -1,15 +1,15 @@
 """Rate documents by their nearest labelled examples.
 
-Words whose document frequencies differ clearly between toxic and harmless
-examples span the space; their weights are TF-IDF with frequencies counted
-over all documents.  A document is compared with the examples by exact cosine.
-The index keeps examples in blocks with the largest weight of each word in the
-block: these bound the cosine that a block can reach, and blocks that cannot
-beat the neighbours already found are skipped.
+Examples and documents are compared by exact cosine over all words that stand
+in an example.  Weights are TF-IDF with frequencies counted over all documents;
+words whose frequencies differ clearly between toxic and harmless examples
+weigh more.  The index has a posting list for each word.  Words of very many
+examples are columns of a matrix as well, which scores many documents at once.
+The largest score of each block of examples bounds what a neighbour must reach.
 
 The nearest examples vote, weighted by similarity, together with the share of
-toxic examples among those without any such word.  Neighbours are returned as
-evidence.  The labelled examples are a bounded sample; every document is rated.
+toxic examples.  Neighbours are returned as evidence.  The labelled examples
+are a bounded sample, all of it in the index; every document is rated.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ from tillroll.llm import bytetext
 
 #: At most so many labelled rows, in the order of a hash of their id, are learned from.
 LABELLED_ROWS = 20_000
-#: Words that span the space, and how clearly they must tell the labels apart (a G statistic).
-MAX_WORDS = 512
+#: Words weigh more from this G statistic on: so clearly they tell the labels apart.
 MIN_EVIDENCE = 30.0
-#: Examples with such words in the index.
-MAX_EXAMPLES = 4096
+#: Words in at least this share of the examples are scored by matrix product.
+FREQUENT = 0.1
 BLOCK = 64
 NEIGHBOURS = 12
 
@@ -70,37 +69,66 @@ def evidence(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> np.ndarray:
     return total
 
 
+def _unit(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Values scaled so that those of each text have length 1."""
+    return values / np.maximum(np.sqrt(np.bincount(text, values * values)), 1e-12)[text]
+
+
 @dataclass
 class Index:
-    """Labelled examples as unit vectors, in blocks."""
+    """Labelled examples as unit vectors; those with word w and their values stand at [first[w], first[w + 1])."""
 
     words: np.ndarray
     weights: np.ndarray
-    vectors: np.ndarray
+    first: np.ndarray
+    examples: np.ndarray
+    values: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
     background: float
 
     def __post_init__(self) -> None:
-        blocks = -(-len(self.vectors) // BLOCK)
-        self.largest = np.stack([self.vectors[i * BLOCK:(i + 1) * BLOCK].max(axis=0) for i in range(blocks)], axis=1) if blocks else np.zeros((len(self.words), 0))
-
-    def vector(self, words: np.ndarray, times: np.ndarray) -> np.ndarray:
-        values = (1 + np.log(times)) * self.weights[words]
-        return values / max(np.linalg.norm(values), 1e-12)
+        frequent = np.flatnonzero(np.diff(self.first) >= max(1, FREQUENT * len(self.ids)))
+        self.column = np.full(len(self.words), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        # Examples are filled up to whole blocks.
+        self.matrix = np.zeros((len(frequent), -(-len(self.ids) // BLOCK) * BLOCK), np.float32)
+        for i, w in enumerate(frequent):
+            own = slice(self.first[w], self.first[w + 1])
+            self.matrix[i, self.examples[own]] = self.values[own]
+
+    def vector(self, words: np.ndarray, times: np.ndarray, text: np.ndarray | None = None) -> np.ndarray:
+        """Weights of the words of one text, or of several with ``text`` as their numbers."""
+        return _unit((1 + np.log(times)) * self.weights[words], np.zeros(len(words), np.int64) if text is None else text)
 
     def nearest(self, words: np.ndarray, values: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k most similar examples (of equal ones the first), most similar first."""
-        bounds = values @ self.largest[words]
-        at, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < scores[-1] - 1e-9:
-                break
-            found = self.vectors[block * BLOCK:(block + 1) * BLOCK, words] @ values
-            at, scores = np.concatenate((at, block * BLOCK + np.arange(len(found)))), np.concatenate((scores, found))
-            best = np.lexsort((at, -np.round(scores, 9)))[:k]
-            at, scores = at[best], scores[best]
-        return at[scores > 0], scores[scores > 0]
+        return next(self.nearest_of_each(np.array([0, len(words)]), words, values, k))
+
+    def nearest_of_each(self, bounds: np.ndarray, words: np.ndarray, values: np.ndarray, k: int = NEIGHBOURS):
+        """``nearest`` for each text i with the words at [bounds[i], bounds[i + 1])."""
+        size = self.matrix.shape[1]
+        for start in range(0, len(bounds) - 1, BLOCK):
+            own = bounds[start:start + BLOCK + 1]
+            column = self.column[words[own[0]:own[-1]]]
+            frequent = column >= 0
+            texts = np.zeros((len(own) - 1, len(self.matrix)), np.float32)
+            texts[np.repeat(np.arange(len(own) - 1), np.diff(own))[frequent], column[frequent]] = values[own[0]:own[-1]][frequent]
+            for scores, begin, end in zip(texts @ self.matrix, own[:-1], own[1:]):
+                rare = ~frequent[begin - own[0]:end - own[0]]
+                found = words[begin:end][rare]
+                lists = [slice(a, b) for a, b in zip(self.first[found].tolist(), self.first[found + 1].tolist())]
+                if lists:
+                    shares = np.concatenate([self.values[x] for x in lists])
+                    shares *= np.repeat(values[begin:end][rare].astype(np.float32), self.first[found + 1] - self.first[found])
+                    scores = scores + np.bincount(np.concatenate([self.examples[x] for x in lists]), shares, size)
+                # The k-th largest score is at least that of the k-th best block.
+                best = scores.reshape(-1, BLOCK).max(axis=1)
+                bound = np.partition(best, -k)[-k] - 2e-6 if len(best) >= k else 0.0
+                at = np.flatnonzero(scores >= max(bound, 1e-12))
+                similarity = np.round(scores[at].astype(float), 6)
+                order = np.lexsort((at, -similarity))[:k]
+                yield at[order], similarity[order]
 
     def score(self, near: np.ndarray, similarity: np.ndarray) -> float:
         weight = similarity ** 2
@@ -114,65 +142,55 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(LABELLED_ROWS).dropDuplicates(["_id"]))
     examples = texts.join(F.broadcast(sample), "_id").select("_id", "_label", "_text")
 
-    def count(batches):
+    def vectors(batches):
         for batch in batches:
-            toxic = batch.column(1).to_numpy() == 1
-            for row, end, text, words, _ in _counted_words(batch):
-                found, place = np.unique(words, return_inverse=True)
-                is_toxic = toxic[row + text]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(found, np.uint64(0)).view(np.int64)),
-                    pa.array(np.append(np.bincount(place, is_toxic, len(found)), toxic[row:end].sum()).astype(np.int64)),
-                    pa.array(np.append(np.bincount(place, ~is_toxic, len(found)), (~toxic[row:end]).sum()).astype(np.int64))], names=["word", "toxic", "harmless"])
-
-    counted = examples.mapInArrow(count, "word bigint, toxic bigint, harmless bigint").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-    counted = counted.where("word = 0 or toxic + harmless >= 5").toArrow()
-    word, toxic, harmless = (counted[c].to_numpy() for c in ("word", "toxic", "harmless"))
-    totals = word == 0
-    n_toxic, n_harmless = int(toxic[totals].sum()), int(harmless[totals].sum())
-    clear = evidence(toxic, harmless, n_toxic, n_harmless) if n_toxic and n_harmless else np.zeros(len(word))
-    clear[totals] = 0
-    best = np.lexsort((word, -clear))[:MAX_WORDS]
-    words = np.sort(word[best[clear[best] >= MIN_EVIDENCE]].view(np.uint64))
+            for row, end, text, found, times in _counted_words(batch):
+                yield pa.RecordBatch.from_arrays([batch.column(i).slice(row, end - row) for i in (0, 1)] + [
+                    bytetext.lists_of(np.bincount(text, minlength=end - row), {"word": pa.array(found.view(np.int64)), "times": pa.array(times.astype(np.int32))})], names=["_id", "_label", "words"])
+
+    rows = examples.mapInArrow(vectors, "_id bigint, _label int, words array<struct<word:bigint,times:int>>").toArrow()
+    ids, toxic = rows["_id"].to_numpy(), rows["_label"].to_numpy() == 1
+    listed = rows["words"].combine_chunks()
+    text = np.repeat(np.arange(len(ids)), listed.value_lengths().to_numpy())
+    found, times = (listed.flatten().field(c).to_numpy() for c in ("word", "times"))
+    # In the order of their ids, so that the index does not depend on how rows were read.
+    order = np.lexsort((np.bincount(text, times, len(ids)), ids))
+    place = np.empty(len(ids), np.int32)
+    place[order] = np.arange(len(ids))
+    text, ids, toxic = place[text], ids[order], toxic[order]
+    words, found = np.unique(found.view(np.uint64), return_inverse=True)
 
     def frequencies(batches):
+        total, seen = 0, np.zeros(len(words), np.int64)
         for batch in batches:
-            for row, end, _, found, _ in _counted_words(batch, words):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(words))), pa.array(np.append(end - row, np.bincount(found.astype(np.int64), minlength=len(words))))], names=["place", "n"])
+            total += batch.num_rows
+            for _, _, _, found, _ in _counted_words(batch, words):
+                seen += np.bincount(found.astype(np.int64), minlength=len(words))
+        place = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(place, -1)), pa.array(np.append(seen[place], total))], names=["place", "n"])
 
+    counted = texts.select("_text").mapInArrow(frequencies, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(len(words) + 1)
-    for row in texts.select("_text").mapInArrow(frequencies, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).collect():
-        frequency[row["place"] + 1] = row["n"]
+    frequency[counted["place"].to_numpy() + 1] = counted["n"].to_numpy()
     weights = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 1
+    n_toxic = int(toxic.sum())
+    if 0 < n_toxic < len(ids):
+        in_toxic, in_all = np.bincount(found[toxic[text]], minlength=len(words)), np.bincount(found, minlength=len(words))
+        clear = evidence(in_toxic, in_all - in_toxic, n_toxic, len(ids) - n_toxic)
+        weights *= 1 + np.sqrt(np.where((clear >= MIN_EVIDENCE) & (in_all >= 5), clear, 0))
 
-    def vectors(batches):
-        for batch in batches:
-            for row, end, text, found, times in _counted_words(batch, words):
-                counts = np.bincount(text, minlength=end - row)
-                yield pa.RecordBatch.from_arrays([batch.column(i).slice(row, end - row) for i in (0, 1)] + [
-                    bytetext.lists_of(counts, {"word": pa.array(found.astype(np.int64)), "times": pa.array(times)})], names=["_id", "_label", "words"])
-
-    rows = examples.mapInArrow(vectors, "_id bigint, _label int, words array<struct<word:bigint,times:bigint>>")
-    rows = sorted(rows.limit(2 * LABELLED_ROWS).collect(), key=lambda r: (r["_id"], r["words"]))
-    without = [r["_label"] == 1 for r in rows if not r["words"]]
-    rows = [r for r in rows if r["words"]][:MAX_EXAMPLES]
-    # Examples with the same words stand together, so that the bounds of their blocks are close.
-    rows.sort(key=lambda r: ([w["word"] for w in r["words"]], r["_id"]))
-    index = Index(words, weights, np.zeros((len(rows), len(words)), np.float32), np.array([r["_label"] == 1 for r in rows], float),
-                  np.array([r["_id"] for r in rows], np.int64), (sum(without) + 0.1) / (len(without) + 1) if n_toxic else 0.0)
-    for i, r in enumerate(rows):
-        found = np.array([w["word"] for w in r["words"]])
-        index.vectors[i, found] = index.vector(found, np.array([w["times"] for w in r["words"]]))
-    index.__post_init__()
-    return index
+    values = _unit((1 + np.log(times)) * weights[found], text).astype(np.float32)
+    by_word = np.lexsort((text, found))
+    return Index(words, weights, np.append(0, np.cumsum(np.bincount(found, minlength=len(words)))), text[by_word], values[by_word],
+                 toxic.astype(float), ids, (n_toxic + 0.1) / (len(ids) + 1) if n_toxic else 0.0)
 
 
 def rate(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``score`` from 0 to 1, and ``evidence``.
 
     ``evidence`` lists the nearest examples with their similarity and label.
-    Texts without telling words, also null and empty ones, have none and get
-    the share of toxic examples among such texts.
+    Texts without a word of any example, also null and empty ones, have none
+    and get the share of toxic examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -181,10 +199,9 @@ def rate(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for row, end, text, words, times in _counted_words(batch, index.words):
                 scores, counts, near, similar = np.full(end - row, index.background), np.zeros(end - row, np.int64), [], []
+                words = words.astype(np.int64)
                 bounds = np.searchsorted(text, np.arange(end - row + 1))
-                for i in np.flatnonzero(np.diff(bounds)):
-                    own = words[bounds[i]:bounds[i + 1]].astype(np.int64)
-                    at, similarity = index.nearest(own, index.vector(own, times[bounds[i]:bounds[i + 1]]))
+                for i, (at, similarity) in enumerate(index.nearest_of_each(bounds, words, index.vector(words, times, text))):
                     scores[i], counts[i] = index.score(at, similarity), len(at)
                     near.append(at)
                     similar.append(similarity)
