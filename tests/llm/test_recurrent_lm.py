@@ -62,6 +62,17 @@ def test_probabilities_add_up_to_one():
     assert abs(np.exp(logs.astype(float)).sum() - 1) < 1e-3
 
 
+def test_every_window_changes_the_weights():
+    counts = recurrent_lm.Counts(np.arange(1, 2401, dtype=np.uint64), np.full(2400, 10), np.arange(2400, dtype=np.int32), 24000, 2400)
+    model = recurrent_lm.Model(counts)
+    before = model.weights["input"].copy()
+    # Each word stands at one step only.
+    words = (np.arange(48) * 50 + np.arange(500)[:, None] % 50).ravel()
+    model.read(words, np.arange(501) * 48, recurrent_lm.Adam())
+    changed = (model.weights["input"] != before).any(axis=1)
+    assert changed[:47 * 50].all()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert recurrent_lm.score_documents(none, none).collect() == []

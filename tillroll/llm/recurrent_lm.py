@@ -31,11 +31,11 @@ CLASS_WORDS = 64
 #: Counts of so many of the most frequent words go to every task (12 bytes each).
 COUNT_TABLE = 1 << 20
 
+#: A window has at least so many steps, and more where few texts are left, up to about so many words.
 WINDOW = 16
+WINDOW_WORDS = 1 << 13
 SIDE_BY_SIDE = 4_000_000
-BATCH_TEXTS = 512
-#: The state runs through every window; each so many, weights learn from one.
-LEARN_EVERY = 4
+BATCH_TEXTS = 2048
 
 #: Key of the end of a text among the words' hashes.
 END = np.uint64(1)
@@ -179,34 +179,32 @@ class Model:
         return logs, back
 
     def read(self, words: np.ndarray, bounds: np.ndarray, optimiser: Adam | None = None) -> np.ndarray:
-        """Log probability of every word; with an optimiser, also learn from every few windows."""
+        """Log probability of every word; with an optimiser, also learn from every window."""
         logs = np.zeros(len(words), np.float32)
         lengths = np.diff(bounds)
         by_length = np.argsort(-lengths, kind="stable")
-        width = 2048 if optimiser is None else BATCH_TEXTS
-        turn = 0
-        for start in range(0, len(by_length), width):
-            texts = by_length[start:start + width]
+        for start in range(0, len(by_length), BATCH_TEXTS):
+            texts = by_length[start:start + BATCH_TEXTS]
             begin, length = bounds[texts], lengths[texts]
             state = np.zeros((len(texts), self.hidden), np.float32)
             last = np.full(len(texts), self.size)
-            for at in range(0, int(length[0]), WINDOW):
-                learning = optimiser is not None and turn % LEARN_EVERY == 0
-                turn += 1
+            at = 0
+            while at < length[0]:
                 states, places, tape = [], [], []
-                for t in range(at, min(at + WINDOW, int(length[0]))):
+                left = int(np.searchsorted(-length, -at, side="left"))
+                end = min(at + max(WINDOW, WINDOW_WORDS // left), int(length[0]))
+                for t in range(at, end):
                     active = int(np.searchsorted(-length, -t, side="left"))
                     state, saved = self.step(state[:active], last[:active])
                     place = begin[:active] + t
                     last = words[place]
                     states.append(state)
                     places.append(place)
-                    if learning:
+                    if optimiser is not None:
                         tape.append(saved)
-                if optimiser is not None and not learning:
-                    continue
+                at = end
                 flat, place = np.concatenate(states), np.concatenate(places)
-                if learning:
+                if optimiser is not None:
                     grads = {k: np.zeros_like(v) for k, v in self.weights.items()}
                     logs[place], back = self.output(flat, words[place], grads)
                     self._backward(tape, np.split(back, np.cumsum([len(s) for s in states])[:-1]), grads)
