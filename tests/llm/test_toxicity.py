@@ -49,6 +49,12 @@ def test_copy_of_an_example_without_telling_words(spark):
     assert copy["evidence"][0]["id"] == 7 and abs(copy["evidence"][0]["similarity"] - 1) < 1e-5
 
 
+def test_all_labelled_rows_of_the_sample_are_in_the_index(spark):
+    docs = spark.range(4200).selectExpr("id AS doc_id", "concat('w', id % 90, ' w', id % 70) AS text")
+    index = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id >= 4150) AS toxic"))
+    assert np.array_equal(index.ids, np.arange(4200)) and index.labels.sum() == 50
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     index = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
