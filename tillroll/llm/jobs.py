@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (byte_bpe, decision_list, decontamination, grade_classifier, recurrent_lm, repeated_spans,
-                          simhash, toxicity, warc)
+from tillroll.llm import (byte_bpe, decision_list, decontamination, grade_classifier, language_id, recurrent_lm,
+                          repeated_spans, simhash, token_alignment, toxicity, warc)
 from tillroll.llm.tables import read
 from tillroll.session import stored, work_dir
 
@@ -97,3 +97,16 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "archives")
     manifest = stored(warc.write_archives(read(spark, data_dir, "pages"), folder), "archive-files")
     return warc.read_archives(manifest, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document align, and how usual the links between them are."""
+    described = token_alignment.describe_alignment(read(spark, data_dir, "documents"), token_alignment.default_tokenizers())
+    return described.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; one fold in five teaches nothing."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language_id.identify(docs, language_id.learn_languages(docs.where(_fold(5) != 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score"))
