@@ -9,12 +9,18 @@ The raw tables are:
 
 Parquet is the default format.  CSV exports from a storefront are read with
 an explicit schema (no inference), the usual null tokens mapped to NULL and
-multi-line quoted notes allowed.
+multi-line quoted notes allowed.  Files of one folder may have different
+columns: a value goes where the header of its own file says.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +122,50 @@ def read_tables(spark: SparkSession, base_dir: str) -> Tables:
                     ("order_lines", "products", "categories", "search_terms")))
 
 
-def _named(raw: DataFrame, headers: dict[str, str]) -> DataFrame:
-    """The known columns, found by their export header or by their own name."""
-    found = {column: header for header, column in headers.items() if header in raw.columns}
-    return raw.select(*[F.col(f"`{found.get(c, c)}`").alias(c) for c in headers.values() if c in found or c in raw.columns])
+#: Files whose headers are read side by side before a CSV folder is read.
+HEADERS_AT_ONCE = 32
+
+
+def _header(spark: SparkSession, path: str, encoding: str) -> tuple[str, ...]:
+    """The names in the first record of a CSV file; none where it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, encoding))
+        record = reader.readLine() or ""
+        # A name in quotes may go on in the next line.
+        while record.count('"') % 2 and (line := reader.readLine()) is not None:
+            record += "\n" + line
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([record.removeprefix("\ufeff")]), ()))
+
+
+def _read_csv(spark: SparkSession, path: str, headers: dict[str, str], encoding: str) -> DataFrame:
+    """All records of the CSV files under ``path`` as text, with the columns that ``headers`` names.
+
+    A column is found by its export header or by its own name, in each file for
+    itself, and is null where a file lacks it.  Columns that no file has are
+    left out.  Files with equal headers are read together.
+    """
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, names in zip(files, pool.map(lambda f: _header(spark, f, encoding), files)):
+            alike[names].append(file)
+    parts = []
+    for names, same in alike.items():
+        known = {column: names.index(name) for header, column in headers.items() for name in (column, header) if name in names}
+        if known:
+            raw = (spark.read.schema(", ".join(f"_{i} string" for i in range(len(names)))).option("header", True)
+                   .option("multiLine", True).option("escape", '"').option("encoding", encoding).csv(same))
+            parts.append(raw.select(*[F.col(f"_{i}").alias(column) for column, i in known.items()]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in headers.values()))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return found.select(*[c for c in headers.values() if c in found.columns])
 
 
 # A text in pieces: each escape that names a character, plain runs, other backslashes.
@@ -162,14 +208,13 @@ def _typed_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_order_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read storefront CSV order exports into the ``order_lines`` layout.
 
-    Every column is read as text first; null tokens become NULL; numbers and
+    Exports may have been made with different columns over the years; columns
+    of other names are left out.  Every column is read as text first; null tokens become NULL; numbers and
     the export time are cast with ``try_cast`` so a bad cell becomes NULL
     instead of failing the job.  ``paid_at`` stays raw text: its mixed
     layouts are handled by :func:`tillroll.sources.paid_at.parse_paid_at`.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("encoding", "UTF-8").csv(path))
-    renamed = _named(raw, ORDER_EXPORT_HEADERS)
+    renamed = _read_csv(spark, path, ORDER_EXPORT_HEADERS, "UTF-8")
     cleaned = _null_tokens_to_null(renamed, renamed.columns)
     typed = _typed_from_text(cleaned, ORDER_LINES_SCHEMA)
     missing = [f for f in ORDER_LINES_SCHEMA.fields if f.name not in typed.columns]
@@ -184,9 +229,7 @@ def read_sheet_csv(spark: SparkSession, path: str, schema: T.StructType,
 
     Null tokens become NULL, then backslash escapes in text are decoded.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("encoding", encoding).csv(path))
-    renamed = _named(raw, headers)
+    renamed = _read_csv(spark, path, headers, encoding)
     cleaned = _null_tokens_to_null(renamed, renamed.columns)
     texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     decoded = cleaned.select(*[decode_escapes(F.col(c)).alias(c) if c in texts else c for c in cleaned.columns])
