@@ -15,9 +15,11 @@ from tillroll.operators import basket
 from tillroll.operators import clusters
 from tillroll.operators import companies
 from tillroll.operators import customers as cust
+from tillroll.operators import demand
 from tillroll.operators import forecast as fc
 from tillroll.operators import kpi
 from tillroll.operators import legacy
+from tillroll.operators import repurchase
 from tillroll.operators import search
 from tillroll.operators import products as prod
 from tillroll.operators import rollups as roll
@@ -245,6 +247,15 @@ def churn_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.churn_status_counts(_rfm(spark, data_dir))
 
 
+def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repurchase.repurchase_prediction(_lines(spark, data_dir))
+
+
+def next_order_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's chance of ordering in the 90 days after the latest payment."""
+    return repurchase.order_chances(_lines(spark, data_dir))
+
+
 # Products and categories
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,6 +511,10 @@ def seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.seasonal_ar_forecast(_split(spark, data_dir))
 
 
+def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.sku_demand_forecast(_lines(spark, data_dir))
+
+
 def yearly_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.yearly_grid_forecast(roll.units_by_timestamp(_lines(spark, data_dir)))
 
