@@ -503,6 +503,10 @@ def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.trend_seasonal_forecast(_split(spark, data_dir))
 
 
+def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.category_sales_forecast(_enriched(spark, data_dir))
+
+
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_components(_split(spark, data_dir))
 
