@@ -6,7 +6,9 @@ grouped aggregation (merged map-side before the shuffle) or a window on the
 already aggregated rows, so no task holds a customer's raw lines.  Ranks over
 all companies use :func:`tillroll.functions.ranking.with_global_rank`, and
 table-wide scalars (totals, latest date, company count) are scalar subqueries
-rather than joins or single-task windows.
+rather than joins or single-task windows.  Where ``times`` is given, first and
+latest payment come from there: lines that still hold copies have the same
+ones, and need no shuffle.
 """
 
 from __future__ import annotations
@@ -56,16 +58,16 @@ def _company_sku(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("company").isNotNull() & F.col("sku").isNotNull())
 
 
-def transaction_rates(lines: DataFrame) -> DataFrame:
+def transaction_rates(lines: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Lines per (company, sku), and lines per month of data."""
     agg = _company_sku(lines).groupBy("company", "sku").agg(F.count(F.lit(1)).alias("lines"))
-    return agg.withColumn("rate", F.col("lines") / span_months(lines))
+    return agg.withColumn("rate", F.col("lines") / span_months(lines if times is None else times))
 
 
-def unit_rates(lines: DataFrame) -> DataFrame:
+def unit_rates(lines: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Units per (company, sku), and units per month of data."""
     agg = _company_sku(lines).groupBy("company", "sku").agg(F.sum("quantity").alias("units"))
-    return agg.withColumn("rate", F.col("units") / span_months(lines))
+    return agg.withColumn("rate", F.col("units") / span_months(lines if times is None else times))
 
 
 def monthly_sku_company_counts(lines: DataFrame) -> DataFrame:
@@ -98,14 +100,14 @@ def top_sku_per_customer(lines: DataFrame) -> DataFrame:
     return best.select("company", F.col("b.sku").alias("sku"), (-F.col("b.neg_sales")).alias("sales"))
 
 
-def customer_rfm(lines: DataFrame) -> DataFrame:
+def customer_rfm(lines: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Recency, frequency and monetary value per company.
 
     Orders are (order_name, company) pairs dated by their latest payment.
     Recency counts whole days to the latest payment in the data;
     ``avg_days_between_orders`` = max(1, days first to last order) / orders.
     """
-    latest = lines.agg(F.max("paid_at")).scalar()
+    latest = (lines if times is None else times).agg(F.max("paid_at")).scalar()
     orders = (_companies(lines).groupBy("order_name", "company")
               .agg(F.max("paid_at").alias("order_date"), F.sum("sales").alias("order_total")))
     per = orders.groupBy("company").agg(

@@ -91,11 +91,15 @@ def daily_total_avg(lines: DataFrame) -> DataFrame:
             .agg(F.sum("sales").alias("sales_total"), F.avg("sales").alias("sales_mean")))
 
 
-def monthly_mean_sale(lines: DataFrame) -> DataFrame:
-    """Mean line sale per month, labelled by month end; empty months NULL."""
+def monthly_mean_sale(lines: DataFrame, times: DataFrame | None = None) -> DataFrame:
+    """Mean line sale per month, labelled by month end; empty months NULL.
+
+    ``times`` may give the payment times from lines that still hold copies, which
+    saves a second shuffle of the lines.
+    """
     monthly = (lines.groupBy(F.trunc("paid_at", "month").alias("month"))
                .agg(F.avg("sales").alias("mean_sale")))
-    spine = month_spine(lines, "paid_at")
+    spine = month_spine(lines if times is None else times, "paid_at")
     return (spine.join(monthly, "month", "left")
             .select(F.last_day("month").alias("month_end"), "mean_sale"))
 

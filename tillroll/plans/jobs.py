@@ -9,7 +9,8 @@ model fit needs.  Callers write the returned DataFrame or inspect it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import basket
 from tillroll.operators import clusters
@@ -34,6 +35,16 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_items(read_table(spark, data_dir, "order_lines"))
 
 
+def _times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment times of the sale lines; copies of a line stay in, so nothing is shuffled."""
+    ensure_utc(spark)
+    return lines.kept_lines(read_table(spark, data_dir, "order_lines")).select("paid_at")
+
+
+def _latest(spark: SparkSession, data_dir: str) -> Column:
+    return _times(spark, data_dir).agg(F.max("paid_at")).scalar()
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.products_with_margins(read_table(spark, data_dir, "products"),
                                          read_table(spark, data_dir, "categories"))
@@ -44,7 +55,7 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_rfm(_lines(spark, data_dir))
+    return cust.customer_rfm(_lines(spark, data_dir), _times(spark, data_dir))
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +131,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_span_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roll.data_span_months(_lines(spark, data_dir))
+    return roll.data_span_months(_times(spark, data_dir))
 
 
 # Rollups
@@ -154,7 +165,7 @@ def daily_total_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_mean_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roll.monthly_mean_sale(_lines(spark, data_dir))
+    return roll.monthly_mean_sale(_lines(spark, data_dir), _times(spark, data_dir))
 
 
 def monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +195,11 @@ def customer_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.transaction_rates(_lines(spark, data_dir))
+    return cust.transaction_rates(_lines(spark, data_dir), _times(spark, data_dir))
 
 
 def unit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.unit_rates(_lines(spark, data_dir))
+    return cust.unit_rates(_lines(spark, data_dir), _times(spark, data_dir))
 
 
 def monthly_sku_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,12 +259,12 @@ def churn_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repurchase.repurchase_prediction(_lines(spark, data_dir))
+    return repurchase.repurchase_prediction(_lines(spark, data_dir), _latest(spark, data_dir))
 
 
 def next_order_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's chance of ordering in the 90 days after the latest payment."""
-    return repurchase.order_chances(_lines(spark, data_dir))
+    return repurchase.order_chances(_lines(spark, data_dir), _latest(spark, data_dir))
 
 
 # Products and categories
@@ -516,7 +527,7 @@ def seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.sku_demand_forecast(_lines(spark, data_dir))
+    return demand.sku_demand_forecast(_lines(spark, data_dir), times=_times(spark, data_dir))
 
 
 def yearly_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
