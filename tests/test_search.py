@@ -86,3 +86,36 @@ def test_unmet_demand_is_the_unfound_part(spark, data_root):
     unmet = jobs.unmet_demand(spark, d).toPandas()
     assert sorted(unmet["search_term"]) == sorted(gap.loc[~gap["likely_found"], "search_term"])
     assert list(unmet.columns) == ["search_term", "search_count", "best_match", "match_score"]
+
+
+def _names(rng, count):
+    words = ["".join(rng.choice("abcdefghiklmnoprstuy") for _ in range(rng.randint(3, 9))) for _ in range(60)]
+    return sorted({" ".join(rng.sample(words, rng.randint(1, 4))) for _ in range(count)}), words
+
+
+def test_boxes_miss_no_match_and_more_are_ruled_out_as_the_catalog_grows(spark):
+    """Made-up names and phrases; some phrases have nothing in common with any name."""
+    rng = random.Random(3)
+    names, words = _names(rng, 3000)
+    phrases = ["", "  ", "123", "#", names[5], names[9].upper()] + [" ".join(rng.sample(words, 2))[1:] for _ in range(60)]
+    terms = spark.createDataFrame([(p,) for p in sorted(set(phrases))], "search_term string")
+    shares = []
+    for size in (200, len(names)):
+        some = rng.sample(names, size)
+        index = search.CatalogIndex(spark.createDataFrame([(n,) for n in some], "target string"), per_box=20)
+        got = index.search(terms).collect()
+        assert len(got) == terms.count()
+        for r in got:
+            best, score = brute_best(r["search_term"], some)
+            assert (r["best_match"], r["match_score"]) == (best, score), r
+        shares.append(sum(r["boxes"] for r in got) / len(got) / len(index.boxes.number))
+    assert shares[1] < shares[0] < 0.8, shares
+
+
+def test_search_without_targets_or_phrases(spark):
+    none = spark.createDataFrame([], "target string")
+    terms = spark.createDataFrame([("pens",)], "search_term string")
+    assert [tuple(r) for r in search.CatalogIndex(none).search(terms).collect()] == [("pens", None, None, 0)]
+    one = search.CatalogIndex(spark.createDataFrame([("Pens",)], "target string"))
+    assert one.search(terms.limit(0)).collect() == []
+    assert one.search(terms).first()["match_score"] == 75
