@@ -11,11 +11,10 @@ moved into place with one directory rename.  A run stopped at any point
 leaves each output either absent or complete; starting it again recomputes
 every output and ends with the same tables as an uninterrupted run.
 
-The clean sale lines and the enriched lines feed most results.  They are
-persisted once per run (memory, spilling to executor disk), and every job
-that builds the same sub-plan reads the cached rows instead of scanning and
-de-duplicating the raw export again; a lost executor's blocks are recomputed
-from lineage.  The five clustering results share one set of k-means fits.
+Results build on each other: once a table is written, later results read it
+instead of computing it again, so the lines are cleaned, the search phrases
+matched and the item sets mined once a run.  The five clustering results share
+one set of k-means fits.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import jobs
+from tillroll.plans.settings import Settings, Shop, read_settings
 from tillroll.session import work_dir
 from tillroll.sources.tables import CSV_OPTIONS
 
@@ -114,13 +113,13 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str,
                       with_forecast: bool = True,
                       outputs: Sequence[str] | None = None,
                       job: Callable[[str], Callable[[SparkSession, str], DataFrame]] | None = None,
-                      ) -> DataFrame:
+                      settings: Settings = Settings()) -> DataFrame:
     """Write every result table under ``out_dir``; return (output, row_count).
 
     ``outputs`` narrows the run to some of :func:`output_names` (forecasting
     names are still dropped when ``with_forecast`` is false); ``job`` maps a
     name to its job function and defaults to the functions of
-    :mod:`tillroll.plans.jobs`.
+    :mod:`tillroll.plans.jobs`.  ``settings`` reach every result that uses them.
     """
     wanted = output_names(with_forecast)
     names = [n for n in (outputs or wanted) if n in wanted]
@@ -129,21 +128,18 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str,
     run = uuid.uuid4().hex
     staging = f"{out}/_staging/{run}"
 
-    shared = [jobs.line_items(spark, data_dir), jobs.enriched_orders(spark, data_dir)]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    shop = Shop(data_dir, settings)
     clustered: dict[str, DataFrame] = {}
     try:
         for name in names:
             if job is None and name in jobs.CLUSTERING_OUTPUTS:
-                clustered = clustered or jobs.clustering_results(spark, data_dir)
+                clustered = clustered or jobs.clustering_results(spark, shop)
                 result = clustered[name]
             else:
-                result = find(name)(spark, data_dir)
+                result = find(name)(spark, shop)
             publish(spark, result, f"{staging}/{name}", f"{out}/{name}", f"{out}/_earlier/{run}/{name}")
+            shop.written[name] = f"{out}/{name}"
     finally:
-        for df in shared:
-            df.unpersist()
         fs, path = _hadoop_path(spark, staging)
         if fs.exists(path):
             fs.delete(path, True)
@@ -157,6 +153,22 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str,
     return report
 
 
+# Results of a run with a settings file.
+CONFIGURED_OUTPUTS = [
+    "top_customers_by_revenue", "top_products_by_revenue", "top_searches", "segment_counts", "unmet_demand",
+    "cluster_selection", "association_rules", "at_risk_customers", "churn_summary", "trend_seasonal_forecast",
+]
+
+
+def configured_analysis_run(spark: SparkSession, data_dir: str, settings_path: str, out_dir: str,
+                            outputs: Sequence[str] = tuple(CONFIGURED_OUTPUTS)) -> DataFrame:
+    """Run the analysis with the user's settings file; return (output, row_count).
+
+    The file is read and checked first, so one that is wrong writes nothing.
+    """
+    return full_analysis_run(spark, data_dir, out_dir, outputs=outputs, settings=read_settings(spark, settings_path))
+
+
 def export_results_csv(spark: SparkSession, data_dir: str, out_dir: str,
                        outputs: Sequence[str] = tuple(SPREADSHEET_OUTPUTS)) -> DataFrame:
     """Write results as CSV folders under ``out_dir``; return (output, header, row_count).

@@ -2,8 +2,9 @@
 
 ``data_dir`` is a folder holding the raw tables as ``<name>.parquet``
 (``order_lines``, ``products``, ``categories``, ``search_terms``).  Each job
-reads what it needs and composes the operators with their default
-parameters; nothing is collected to the driver except small scalars that a
+reads what it needs and composes the operators.  A
+:class:`~tillroll.plans.settings.Shop` in place of the plain folder brings other
+parameters than the defaults; nothing is collected to the driver except small scalars that a
 model fit needs.  Callers write the returned DataFrame or inspect it.
 """
 
@@ -25,11 +26,13 @@ from tillroll.operators import search
 from tillroll.operators import products as prod
 from tillroll.operators import rollups as roll
 from tillroll.operators import timeseries as ts
+from tillroll.plans.settings import kept_as, settings_of
 from tillroll.session import ensure_utc, stored
 from tillroll.sources import catalog, lines, paid_at
 from tillroll.sources.tables import read_table
 
 
+@kept_as("line_items")
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return lines.line_items(read_table(spark, data_dir, "order_lines"))
@@ -45,35 +48,43 @@ def _latest(spark: SparkSession, data_dir: str) -> Column:
     return _times(spark, data_dir).agg(F.max("paid_at")).scalar()
 
 
+@kept_as("products_with_margins")
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.products_with_margins(read_table(spark, data_dir, "products"),
                                          read_table(spark, data_dir, "categories"))
 
 
+@kept_as("enriched_orders")
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.enriched_orders(_lines(spark, data_dir), _catalog(spark, data_dir))
 
 
+@kept_as("customer_rfm")
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customer_rfm(_lines(spark, data_dir), _times(spark, data_dir))
 
 
+@kept_as("customer_rfm_segments")
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_rfm_segments(_rfm(spark, data_dir))
+    return cust.customer_rfm_segments(_rfm(spark, data_dir), settings_of(data_dir).rfm_segments)
 
 
+@kept_as("daily_sales")
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll.daily_sales(_lines(spark, data_dir))
 
 
+@kept_as("monthly_sales")
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll.monthly_sales(_daily(spark, data_dir))
 
 
+@kept_as("lag_features")
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.lag_features(ts.monthly_diff(roll.monthly_units(_lines(spark, data_dir))))
 
 
+@kept_as("category_profitability")
 def _profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.category_profitability(_enriched(spark, data_dir))
 
@@ -187,7 +198,7 @@ def geographic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # Customers
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.top_customers_by_revenue(_lines(spark, data_dir))
+    return cust.top_customers_by_revenue(_lines(spark, data_dir), settings_of(data_dir).top_n_customers)
 
 
 def customer_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,15 +258,15 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.at_risk_customers(_rfm(spark, data_dir))
+    return cust.at_risk_customers(_rfm(spark, data_dir), settings_of(data_dir).recency_multiplier)
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.churn_summary(_rfm(spark, data_dir))
+    return cust.churn_summary(_rfm(spark, data_dir), settings_of(data_dir).recency_multiplier)
 
 
 def churn_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.churn_status_counts(_rfm(spark, data_dir))
+    return cust.churn_status_counts(_rfm(spark, data_dir), settings_of(data_dir).recency_multiplier)
 
 
 def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +281,7 @@ def next_order_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 # Products and categories
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prod.top_products_by_revenue(_enriched(spark, data_dir))
+    return prod.top_products_by_revenue(_enriched(spark, data_dir), settings_of(data_dir).top_n_products)
 
 
 def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +364,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.executive_findings(
-        cust.churn_summary(_rfm(spark, data_dir)),
+        churn_summary(spark, data_dir),
         search.unmet_demand(_search_gap(spark, data_dir)),
         ts.sales_trend(_monthly(spark, data_dir)),
         _rules(spark, data_dir))
@@ -361,12 +372,14 @@ def executive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Site search
 
+@kept_as("search_gap")
 def _search_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_gap(read_table(spark, data_dir, "search_terms"), _catalog(spark, data_dir))
+    return search.search_gap(read_table(spark, data_dir, "search_terms"), _catalog(spark, data_dir),
+                             settings_of(data_dir).fuzzy_match_threshold)
 
 
 def top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.top_searches(read_table(spark, data_dir, "search_terms"))
+    return search.top_searches(read_table(spark, data_dir, "search_terms"), settings_of(data_dir).top_n_searches)
 
 
 def ranked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,17 +412,18 @@ def search_to_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Market basket
 
+@kept_as("frequent_itemsets")
 def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.frequent_itemsets(_enriched(spark, data_dir))
+    return basket.frequent_itemsets(_enriched(spark, data_dir), settings_of(data_dir).basket_item, settings_of(data_dir).min_support)
 
 
 def _rules(spark: SparkSession, data_dir: str, keep_items: bool = False) -> DataFrame:
     # Rules read the item sets three times; stored, they are mined once.
-    return basket.association_rules(stored(_itemsets(spark, data_dir), "item-sets"), keep_items=keep_items)
+    return basket.association_rules(stored(_itemsets(spark, data_dir), "item-sets"), settings_of(data_dir).min_lift, keep_items=keep_items)
 
 
 def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.basket_stats(_enriched(spark, data_dir))
+    return basket.basket_stats(_enriched(spark, data_dir), settings_of(data_dir).basket_item)
 
 
 def rule_mining_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +445,7 @@ def cross_sell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.item_cooccurrence(_enriched(spark, data_dir),
-                                    _rules(spark, data_dir, keep_items=True))
+                                    _rules(spark, data_dir, keep_items=True), settings_of(data_dir).basket_item)
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,7 +455,7 @@ def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Customer clusters
 
 def _clustering(spark: SparkSession, data_dir: str) -> clusters.Clustering:
-    return clusters.Clustering(_rfm(spark, data_dir))
+    return clusters.Clustering(_rfm(spark, data_dir), settings_of(data_dir).max_clusters, seed=settings_of(data_dir).random_state)
 
 
 CLUSTERING_OUTPUTS = ["cluster_selection", "customer_clusters", "cluster_profiles",
@@ -485,8 +499,9 @@ def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Forecasting
 
+@kept_as("forecast_split")
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.forecast_split(fc.forecast_input(_daily(spark, data_dir)))
+    return fc.forecast_split(fc.forecast_input(_daily(spark, data_dir)), settings_of(data_dir).test_days)
 
 
 def forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,19 +526,21 @@ def one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.trend_seasonal_forecast(_split(spark, data_dir))
+    return fc.trend_seasonal_forecast(_split(spark, data_dir), settings_of(data_dir).test_days, settings_of(data_dir).forecast_days,
+                                      settings_of(data_dir).prophet_changepoint_prior)
 
 
 def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.category_sales_forecast(_enriched(spark, data_dir))
+    return fc.category_sales_forecast(_enriched(spark, data_dir), settings_of(data_dir).test_days, settings_of(data_dir).forecast_days)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.forecast_components(_split(spark, data_dir))
+    return fc.forecast_components(_split(spark, data_dir), settings_of(data_dir).test_days, settings_of(data_dir).forecast_days,
+                                  settings_of(data_dir).prophet_changepoint_prior)
 
 
 def seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.seasonal_ar_forecast(_split(spark, data_dir))
+    return fc.seasonal_ar_forecast(_split(spark, data_dir), settings_of(data_dir).forecast_days, weekly=settings_of(data_dir).arima_seasonal)
 
 
 def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,11 +551,16 @@ def yearly_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.yearly_grid_forecast(roll.units_by_timestamp(_lines(spark, data_dir)))
 
 
+@kept_as("forecast_accuracy")
+def _accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, chosen = stored(_split(spark, data_dir), "forecast-split"), settings_of(data_dir)
+    return fc.forecast_accuracy(split, fc.both_forecasts(
+        split, chosen.test_days, chosen.forecast_days, chosen.prophet_changepoint_prior, chosen.arima_seasonal))
+
+
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split(spark, data_dir).persist()
-    return fc.forecast_accuracy(split, fc.both_forecasts(split))
+    return _accuracy(spark, data_dir)
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split(spark, data_dir).persist()
-    return fc.forecast_model_comparison(split)
+    return _accuracy(spark, data_dir).select("model", "mae", "rmse")
