@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tillroll.llm import language_id
 
@@ -61,6 +62,18 @@ def test_a_rare_language_is_learned_beside_a_common_one(spark):
     assert {r["language"] for r in language_id.identify(docs.where("doc_id % 1000 = 0"), model).collect()} == {"bb"}
 
 
+def test_common_languages_keep_the_texts_that_come_first_by_hash(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "EXAMPLES_OF_ONE", 60)
+    chosen = []
+    monkeypatch.setattr(language_id, "fit_model", lambda rows, names, **_: chosen.append((rows, names)))
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('kalo ', id) AS text", "IF(id % 100 = 0, 'bb', 'aa') AS lang")
+    language_id.learn_languages(docs)
+    first = docs.where("lang = 'aa'").orderBy(F.xxhash64("doc_id")).limit(60).collect()
+    rows, names = chosen[0]
+    assert (names == "aa").sum() == 60 and (names == "bb").sum() == 40
+    assert sorted(r.tobytes() for r in rows[names == "aa"]) == sorted(r.tobytes() for r in packed([r["text"] for r in first]))
+
+
 def test_without_known_languages(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
     assert language_id.learn_languages(docs) is None

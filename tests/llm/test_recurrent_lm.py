@@ -38,6 +38,23 @@ def test_scores(spark, monkeypatch):
     assert sum(r["score"] for r in seen) > sum(r["base_score"] for r in seen)
 
 
+def test_partitions_and_shards_of_the_training_texts(spark, monkeypatch):
+    """The same scores however the texts are dealt out; averaged over many shards nearly the same."""
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"t{i % 3}w{int(w)}" for w in rng.zipf(1.4, 120) % 200)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def total(partitions):
+        got = recurrent_lm.score_documents(docs.where("doc_id >= 900"), docs.where("doc_id < 900").repartition(partitions)).collect()
+        return sum(r["score"] for r in got), sum(r["base_score"] for r in got)
+
+    few, base = total(2)
+    assert np.isclose(total(60)[0], few, rtol=1e-6) and few > base
+    monkeypatch.setattr(recurrent_lm, "SHARD_WORDS", 20_000)
+    monkeypatch.setattr(recurrent_lm, "AVERAGED_AT_ONCE", 2)
+    assert total(2)[0] > base
+
+
 def test_counts_beyond_the_table_are_joined(spark):
     rows = [(i, f"a b c{i % 5} d{i}") for i in range(40)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")

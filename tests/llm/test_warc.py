@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
+
 from tillroll.llm import warc
 from tillroll.session import stored
 
@@ -32,6 +34,14 @@ def test_small_pages_are_stored_in_full(spark, tmp_path):
     assert sorted((r["page_id"], r["refers_to"]) for r in got if r["refers_to"]) == [(3, 4)]
 
 
+def test_each_file_is_read_by_its_own_task(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "concat('page ', id) AS html").repartition(40)
+    manifest = stored(warc.write_archives(pages, str(tmp_path)), "warc-test")
+    files = manifest.count()
+    got = warc.read_archives(manifest, str(tmp_path), payloads=False).groupBy(F.spark_partition_id()).count().collect()
+    assert files > 4 and len(got) == files and sum(r["count"] for r in got) == 400
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     manifest = stored(warc.write_archives(pages, str(tmp_path)), "warc-test")

@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.worker import kept
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CHUNK_CHARS = 1 << 16
@@ -47,11 +48,11 @@ class Vocabulary:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
 
 
-@lru_cache(maxsize=1)
 def encoder(vocabulary: Vocabulary):
     import tiktoken
 
-    return tiktoken.Encoding("corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.tokens(), special_tokens={})
+    return kept(("byte-level encoder", vocabulary), lambda: tiktoken.Encoding(
+        "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.tokens(), special_tokens={}))
 
 
 def _parts(batches, rows: int = 512):
@@ -65,11 +66,11 @@ def encode_text(vocabulary: Vocabulary, text: str) -> bytes:
     return np.asarray(encoder(vocabulary).encode_to_numpy(text, disallowed_special=()), "<u4").tobytes()
 
 
-def _chunks(batches, chunk: int, overlap: int):
+def _chunks(batches, pattern: str, chunk: int, overlap: int):
     """Overlapping chunks, each with its boundaries in the overlap before and after it."""
     import regex
 
-    split, stitch = regex.compile(SPLIT_PATTERN), regex.compile(r"\S\s")
+    split, stitch = regex.compile(pattern), regex.compile(r"\S\s")
     for batch in batches:
         for row, id_value, text in zip(*(batch.column(i) for i in range(3))):
             text, starts = text.as_py(), []
@@ -102,7 +103,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     Null and empty texts have no tokens.  Strings that look like special
     tokens are ordinary text.  Repeated rows are encoded each for itself.
     """
-    id_type = dict(docs.dtypes)[id_col]
+    id_type, pattern = dict(docs.dtypes)[id_col], vocabulary.pattern
     texts = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def run(batches):
@@ -117,7 +118,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     cut_to = first_common(F.col("tail"), F.lead("head").over(in_text))
     pieces = (
         texts.where(F.length("text") > chunk_chars)
-        .mapInArrow(lambda b: _chunks(b, chunk_chars, overlap_chars),
+        .mapInArrow(lambda b: _chunks(b, pattern, chunk_chars, overlap_chars),
                     f"_row bigint, _id {id_type}, chunk int, start bigint, text string, head array<bigint>, tail array<bigint>")
         .select("_row", "_id", "chunk", "start", "text", cut_from.alias("cut_from"), cut_to.alias("cut_to"))
         .select("_row", "_id", "chunk", F.expr("""substring(text, cast(cut_from - start + 1 as int),
@@ -140,6 +141,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", dec
             decoded = pa.array([b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(at)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, decoded_col])
 
-    kept = encoded.select([c for c in encoded.columns if c != decoded_col])
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
-    return kept.mapInArrow(run, f"{schema}, `{decoded_col}` binary")
+    others = encoded.select([c for c in encoded.columns if c != decoded_col])
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in others.dtypes)
+    return others.mapInArrow(run, f"{schema}, `{decoded_col}` binary")

@@ -8,12 +8,14 @@ longer) and never on the partition.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+from tillroll.llm.worker import kept
+
 SLICE_BYTES = 2 << 20
+USUAL_SLICE = 1 << 21
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
@@ -39,7 +41,6 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-@lru_cache(maxsize=1)
 def lower_ascii() -> np.ndarray:
     """Byte table that lower-cases A-Z only."""
     table = np.arange(256, dtype=np.uint8)
@@ -72,13 +73,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse; those for a usual slice are kept, longer ones made anew."""
+    return kept(("powers", size), lambda: _new_powers(size)) if size <= USUAL_SLICE else _new_powers(size)
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _MULTIPLIER, np.uint64), np.full(size, pow(_MULTIPLIER, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
@@ -91,7 +95,7 @@ class SpanHashes:
     """
 
     def __init__(self, data: np.ndarray) -> None:
-        size = 1 << max(21, (len(data) - 1).bit_length())
+        size = max(USUAL_SLICE, 1 << (len(data) - 1).bit_length())
         self._up, self._down = _powers(size)
         self._prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_byte_values()[data] * self._up[:len(data)], out=self._prefix[1:])

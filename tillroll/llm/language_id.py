@@ -129,8 +129,13 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the order of a hash of their id; of rows with equal id and language, one.
     """
     named = docs.where(F.col(id_col).isNotNull() & F.col(language_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(language_col).cast("string").alias("_lang"))
+    most = min(examples, EXAMPLES_OF_ONE)
+    # Of a common language only the lowest hashes, some four times as many rows as needed, go to the task that ranks them.
+    common = named.groupBy("_lang").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 4 * most)
+    low = F.xxhash64("_id") / F.lit(2.0 ** 63) < 8 * most / F.col("_n") - 1
+    named = named.join(F.broadcast(common), "_lang", "left").where(F.coalesce(low, F.lit(True))).select("_id", "_lang")
     by_hash = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    sample = (named.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= min(examples, EXAMPLES_OF_ONE))
+    sample = (named.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= most)
               .orderBy("_rank", F.xxhash64("_id", "_lang"), "_id", "_lang").limit(examples)
               .groupBy("_id", "_lang").agg(F.min("_rank").alias("_rank")))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(language_col).cast("string").alias("_lang"), _texts(docs, text_col)).join(F.broadcast(sample), ["_id", "_lang"])

@@ -7,8 +7,9 @@ recurrent unit reads a document from start to end in windows; its state goes on
 from window to window, and the gradient stops at their borders.  The output is
 factored: first the class, then the word within it.
 
-Each task trains on its own texts from the same start, and the weights are
-averaged.  Weights and the count table sent to the tasks have fixed sizes; the
+Texts are dealt into shards of about equal numbers of words by a hash, whatever
+partitions they come in.  Each shard trains from the same start, and the weights
+are averaged, a few at a time.  Weights and the count table sent to the tasks have fixed sizes; the
 counts of words beyond that table are joined.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import bytetext
+from tillroll.llm.worker import sent
 from tillroll.session import stored
 
 HIDDEN = 16
@@ -37,6 +39,10 @@ WINDOW_WORDS = 1 << 13
 SIDE_BY_SIDE = 4_000_000
 BATCH_TEXTS = 2048
 
+#: Words that one shard learns from, and shards whose weights are averaged at a time.
+SHARD_WORDS = 4_000_000
+AVERAGED_AT_ONCE = 32
+
 #: Key of the end of a text among the words' hashes.
 END = np.uint64(1)
 
@@ -254,7 +260,11 @@ def _model_words(counts: Counts, found: np.ndarray, size: int) -> np.ndarray:
 
 
 def train(texts: DataFrame, counts: Counts) -> Model:
-    """A model trained on every row of the column ``_text``; the mean over tasks of their weights."""
+    """A model trained on every row of the column ``_text``; the mean over shards of their weights.
+
+    ``_row`` tells rows with equal texts apart, so that copies spread over all shards.
+    """
+    shards = max(1, round(counts.tokens / SHARD_WORDS))
     counts = counts.most_frequent(CLASSES * CLASS_WORDS)
 
     def run(batches):
@@ -275,11 +285,13 @@ def train(texts: DataFrame, counts: Counts) -> Model:
                          "weights": pa.array([(total / weight).astype(np.float32).tobytes()], pa.binary())})
 
     schema = "name string, part int, seen bigint, weights binary"
-    # Means of groups of tasks first, so that no task holds the weights of all.
-    trained = (texts.mapInArrow(run, "name string, seen bigint, weights binary")
-               .select("name", (F.spark_partition_id() % 64).alias("part"), "seen", "weights")
-               .groupBy("name", "part").applyInArrow(average, schema).withColumn("part", F.lit(0))
-               .groupBy("name", "part").applyInArrow(average, schema))
+    dealt = texts.select("_text", F.xxhash64("_row", "_text").alias("_place")).repartition(shards, "_place").sortWithinPartitions("_place")
+    trained = dealt.select("_text").mapInArrow(run, "name string, seen bigint, weights binary").select("name", F.spark_partition_id().alias("part"), "seen", "weights")
+    while True:
+        trained = trained.withColumn("part", F.floor(F.col("part") / AVERAGED_AT_ONCE).cast("int")).groupBy("name", "part").applyInArrow(average, schema)
+        shards = -(-shards // AVERAGED_AT_ONCE)
+        if shards == 1:
+            break
     model = Model(counts)
     for row in trained.collect():
         model.weights[row["name"]] = np.frombuffer(row["weights"], np.float32).reshape(model.weights[row["name"]].shape)
@@ -295,15 +307,15 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_i
     ``learn_from``; ``score`` is the model's log10 probability of the text.
     Without texts to learn from, every word is unknown.
     """
-    training = learn_from.select(F.col(text_col).alias("_text"))
+    training = learn_from.select(F.col(id_col).alias("_row"), F.col(text_col).alias("_text"))
     counted = stored(count_words(training), "word-counts")
     counts = Counts.of(counted)
     model = train(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((counts, model.weights))
+    shared = sent(docs.sparkSession, (counts, model.weights))
     rest = float(np.log10(model.rest))
 
     def run(batches):
-        counts, weights = shared.value
+        counts, weights = shared()
         model = Model(counts)
         model.weights = weights
         plain = np.append(np.log10(counts.counts + 1.0), 0.0)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import bytetext
+from tillroll.llm.worker import sent
 
 #: At most so many labelled rows, in the order of a hash of their id, are learned from.
 LABELLED_ROWS = 20_000
@@ -192,10 +193,10 @@ def rate(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col: str =
     Texts without a word of any example, also null and empty ones, have none
     and get the share of toxic examples.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = sent(docs.sparkSession, index)
 
     def run(batches):
-        index = shared.value
+        index = shared()
         for batch in batches:
             for row, end, text, words, times in _counted_words(batch, index.words):
                 scores, counts, near, similar = np.full(end - row, index.background), np.zeros(end - row, np.int64), [], []

@@ -31,6 +31,7 @@ DICTIONARY_BYTES = 1 << 16
 
 #: At most so many pages, in the order of a hash of their id, train the dictionary.
 SAMPLE_PAGES = 400
+SAMPLE_BYTES = 1 << 16
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -87,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("long").alias("_id"), F.col(url_col).alias("_url"), F.coalesce(payload_col, F.lit("")).cast("binary").alias("_payload"))
     sampled = rows.select("_id").orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_PAGES)
-    sample = rows.join(F.broadcast(sampled.distinct()), "_id", "left_semi").limit(SAMPLE_PAGES).collect()
+    sample = rows.join(F.broadcast(sampled.distinct()), "_id", "left_semi").select("_id", "_url", F.substring("_payload", 1, SAMPLE_BYTES).alias("_payload")).limit(SAMPLE_PAGES).collect()
     dictionary = train_dictionary([record(r["_id"], r["_url"], bytes(r["_payload"]), None, date) for r in sample])
 
     rows = rows.withColumn("_sha1", F.unhex(F.sha1("_payload")))
@@ -167,4 +168,5 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                     yield pa.RecordBatch.from_pylist(held, pa.schema(kinds))
 
     schema = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint" + ", payload binary" * payloads
-    return manifest.select("file").repartition("file").mapInArrow(read, schema)
+    # One file a task; with a number, Spark does not merge the small list again.
+    return manifest.select("file").repartitionByRange(max(1, manifest.count()), "file").mapInArrow(read, schema)

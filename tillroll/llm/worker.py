@@ -1,4 +1,4 @@
-"""Values that a Python worker keeps from one task to the next."""
+"""Values that go to Python workers, and those that a worker keeps from one task to the next."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Callable, Hashable
 from types import ModuleType
 from typing import Any
 
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
 _HOME = "_tillroll_kept_values"
 
 
@@ -20,3 +23,12 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     if key not in values:
         values[key] = make()
     return values[key]
+
+
+def sent(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives ``value`` on the workers, each of which fetches it once.
+
+    Objects of this package come with their classes, which the workers may lack.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(packed.value)
