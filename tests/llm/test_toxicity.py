@@ -1,6 +1,7 @@
 """Neighbour search against all cosines, and held-out accuracy on made-up texts."""
 
 import numpy as np
+import pyarrow as pa
 
 from tillroll.llm import toxicity
 
@@ -20,6 +21,33 @@ def test_block_bounds_lose_no_neighbour():
         assert len(at) == toxicity.NEIGHBOURS
 
 
+def test_blocks_of_other_kinds_of_texts_are_skipped(spark):
+    """Made-up languages: half the common words of each text are its language's own."""
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join([f"l{i % 5}w{int(w)}" for w in rng.integers(0, 12, 30)] + [f"r{int(w)}" for w in rng.integers(0, 500, 10)])) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 9 = 0) AS toxic"))
+    batch = pa.RecordBatch.from_pydict({"_text": [text for _, text in rows[:200]]})
+    _, end, text, words, times = next(toxicity._counted_words(batch, index.words))
+    words, dense = words.astype(np.int64), np.zeros((len(index.ids), len(index.words)), np.float32)
+    dense[index.examples, np.repeat(np.arange(len(index.words)), np.diff(index.first))] = index.values
+    bounds, values = np.searchsorted(text, np.arange(end + 1)), index.vector(words, times, text)
+    for i, (at, similarity) in enumerate(index.nearest_of_each(bounds, words, values)):
+        own = slice(bounds[i], bounds[i + 1])
+        every = np.sort(dense[:, words[own]] @ values[own])[::-1]
+        assert np.allclose(similarity, every[:toxicity.NEIGHBOURS], atol=1e-5)
+    assert index.visited < 0.5 * index.possible
+
+
+def test_votes_become_chances():
+    rng = np.random.default_rng(7)
+    votes = rng.random(4000)
+    toxic = rng.random(4000) < votes ** 3 / (votes ** 3 + (1 - votes) ** 3)
+    (start, slope), _ = toxicity.fit_odds(votes, toxic)
+    assert abs(start) < 0.2 and abs(slope - 3) < 0.3
+    assert np.allclose(toxicity.fit_odds(votes[:1], toxic[:1])[0], (0, 1), atol=0.3)
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     rows, labels = [], []
@@ -52,7 +80,7 @@ def test_copy_of_an_example_without_telling_words(spark):
 def test_all_labelled_rows_of_the_sample_are_in_the_index(spark):
     docs = spark.range(4200).selectExpr("id AS doc_id", "concat('w', id % 90, ' w', id % 70) AS text")
     index = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id >= 4150) AS toxic"))
-    assert np.array_equal(index.ids, np.arange(4200)) and index.labels.sum() == 50
+    assert np.array_equal(np.sort(index.ids), np.arange(4200)) and index.labels.sum() == 50
 
 
 def test_without_labels(spark):
