@@ -18,6 +18,7 @@ from tillroll.operators import clusters
 from tillroll.operators import companies
 from tillroll.operators import customers as cust
 from tillroll.operators import demand
+from tillroll.operators import drivers
 from tillroll.operators import forecast as fc
 from tillroll.operators import kpi
 from tillroll.operators import legacy
@@ -187,6 +188,14 @@ def units_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll.units_by_timestamp(_lines(spark, data_dir))
 
 
+def sku_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.sku_change_effects(_lines(spark, data_dir))
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.sales_change_drivers(_lines(spark, data_dir), sku_change_effects(spark, data_dir), _times(spark, data_dir))
+
+
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll.discount_impact(_lines(spark, data_dir))
 
