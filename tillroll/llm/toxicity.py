@@ -34,11 +34,11 @@ EMPHASES = (1.0, 0.5, 0.0)
 #: At most so many examples, every fourth of the sample, judge the votes of the others.
 JUDGING_EXAMPLES = 1500
 #: Posting lists of words in at least this share of the examples are cut into blocks.
-FREQUENT = 0.1
+FREQUENT = 0.05
 #: Examples in a block, texts looked up at once, and blocks that each looks into first.
-BLOCK = 128
+BLOCK = 256
 TEXTS_AT_ONCE = 64
-PROMISING = 2
+PROMISING = 1
 NEIGHBOURS = 12
 #: Similarities are sums of rounded numbers.
 ROUNDING = 4e-6
