@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pytest
+
 from tillroll.llm import repeated_spans
 
 
@@ -31,8 +34,11 @@ def made_up_docs(seed):
     return docs + [(50, None), (51, ""), (52, "ab" * 700), (53, "x" * 99), (54, "x" * 100), (55, "x" * 101), (7, docs[0][1]), (7, docs[0][1]), (60, docs[3][1] * 3)]
 
 
-def test_equals_scan(spark, monkeypatch):
+@pytest.mark.parametrize("large_bucket", [1, 3, 16384])
+def test_equals_scan(spark, monkeypatch, large_bucket):
     monkeypatch.setattr(repeated_spans, "REFINE_BYTES", 5000)
+    monkeypatch.setattr(repeated_spans, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(repeated_spans, "LARGE_BUCKET", large_bucket)
     for seed in (1, 2):
         docs = made_up_docs(seed)
         frame = spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id long, text string, n_removed int").repartition(5)
@@ -45,3 +51,15 @@ def test_equals_scan(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeated_spans.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_buckets_hold_equal_strings():
+    rng = np.random.default_rng(5)
+    words = [bytes(rng.integers(97, 99, n, np.uint8)) for n in (3, 8, 20, 40)]
+    runs = [b"".join(words[i] for i in rng.integers(0, 4, 12)) for _ in range(60)] + [b"a" * 90, b"short"]
+    room = np.concatenate([np.arange(len(r), 0, -1) for r in runs])
+    text, span = b"".join(runs), 32
+    pointer = repeated_spans._string_buckets(np.frombuffer(text, np.uint8), room, span)
+    starts = np.flatnonzero(room >= span).tolist()
+    pairs = {(int(pointer[i]), text[i:i + span]) for i in starts}
+    assert len(pairs) == len({p for p, _ in pairs}) == len({s for _, s in pairs}) < len(starts)
