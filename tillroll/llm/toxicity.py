@@ -145,12 +145,13 @@ class Index:
             scores = np.zeros((texts, self.blocks * BLOCK), np.float32)
             for i, (a, b) in enumerate(zip(own[:-1] - begin, own[1:] - begin)):
                 rare = ~frequent[a:b]
-                found = word[a:b][rare]
-                lists = [slice(x, y) for x, y in zip(self.first[found].tolist(), self.first[found + 1].tolist())]
-                if lists:
-                    shares = np.concatenate([self.values[x] for x in lists])
-                    shares *= np.repeat(value[a:b][rare], self.first[found + 1] - self.first[found])
-                    scores[i] = np.bincount(np.concatenate([self.examples[x] for x in lists]), shares, scores.shape[1])
+                begins = self.first[word[a:b][rare]]
+                sizes = self.first[word[a:b][rare] + 1] - begins
+                postings = np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+                postings += np.arange(len(postings))
+                shares = self.values.take(postings)
+                shares *= np.repeat(value[a:b][rare], sizes)
+                scores[i] = np.bincount(self.examples.take(postings), shares, scores.shape[1])
             scores = scores.reshape(texts, self.blocks, BLOCK)
             most = weights @ self.peaks + scores.max(axis=2)
 
@@ -169,6 +170,9 @@ class Index:
                 block = np.flatnonzero(read[i])
                 own_scores = scores[i][block].ravel()
                 near = np.flatnonzero(own_scores >= max(least[i], 1e-12))
+                if len(near) > k:
+                    close = own_scores[near]
+                    near = near[close >= np.partition(close, -k)[-k] - ROUNDING]
                 at = block[near // BLOCK] * BLOCK + near % BLOCK
                 similarity = np.round(own_scores[near].astype(float), 6)
                 order = np.lexsort((self.ids[at], -similarity))[:k]
