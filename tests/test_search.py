@@ -45,6 +45,12 @@ def test_known_scores():
     assert search.token_sort_score("", "abc") == 0.0
 
 
+def test_all_phrases_advance_together():
+    texts = ["", "binder blue", "x" * 64, "pens " * 30, "é 1"]
+    names = sorted(["", "binder", "binder black", "binder blue", "x" * 70, "pens", "1 é"])
+    assert [found.tolist() for found in search.lcs_lengths(texts, names)] == [[search.lcs_length(t, n) for t in texts] for n in names]
+
+
 def test_best_matches_equals_brute_force():
     rng = random.Random(7)
     words = ["pen", "Pens", "paper", "copy", "binder", "blue", "ink", "toner", "clip", "émail"]
