@@ -95,6 +95,20 @@ def test_incremental_lines_equal_batch_lines_across_restarts(spark, stream_dirs)
     assert rejects["reason"].tolist() == expected["reason"].tolist()
 
 
+def test_daily_sales_keep_no_more_state_partitions_than_the_cores_need(spark, stream_dirs):
+    d, before = stream_dirs, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        _land(spark, d["inbox"], EXPORTS[0])
+        query = incremental.start_streaming_daily_sales(_stream(spark, d["inbox"]), d["daily"], d["ck_daily"])
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = query.lastProgress["stateOperators"]
+    assert states and all(s["numShufflePartitions"] <= 2 * spark.sparkContext.defaultParallelism for s in states)
+
+
 def test_streaming_daily_sales_equal_batch_rollup_across_restarts(spark, stream_dirs):
     d = stream_dirs
     for rows in EXPORTS:

@@ -31,6 +31,9 @@ store, which keeps state off the JVM heap.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +49,33 @@ MONTH_COL = "paid_month"
 REASON_COL = "reason"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Session settings for the start of a query with state; the query keeps them.
+
+    Every partition of the state is loaded and saved in each micro-batch, however
+    few its rows, so there are two per core at most.  The first start fixes their
+    number.  A batch saves its changes only, and outdated keys leave with the next
+    exports instead of in a batch of their own.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _line_schema(spark: SparkSession, order_lines_schema: T.StructType) -> T.StructType:
@@ -131,8 +159,6 @@ def daily_updates(stream: DataFrame) -> DataFrame:
 def start_streaming_daily_sales(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Start the daily rollup; updated date rows are appended per batch id."""
-    _use_rocksdb(stream.sparkSession)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").parquet(f"{out_dir}/batch_id={int(batch_id)}"))
@@ -140,7 +166,8 @@ def start_streaming_daily_sales(stream: DataFrame, out_dir: str, checkpoint_dir:
     writer = (daily_updates(stream).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with _state_settings(stream.sparkSession):
+        return writer.start()
 
 
 def read_daily_table(spark: SparkSession, out_dir: str) -> DataFrame:
