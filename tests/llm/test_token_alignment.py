@@ -79,6 +79,12 @@ def test_links_of_both_kinds(spark, tokenizers, by_hand, monkeypatch):
     assert mates == Counter((i, x, y) for i, (*_, groups) in enumerate(by_hand) for xs, ys in groups for x in xs for y in ys)
 
 
+def test_group_links_are_counted_from_the_product(tokenizers, by_hand, monkeypatch):
+    monkeypatch.setattr(token_alignment, "LINK_BLOCK", 3)
+    aligned = token_alignment.Alignment(tokenizers.encoders(), [text or "" for text in TEXTS])
+    assert aligned.group_links().tolist() == [sum(len(x) * len(y) for x, y in groups) for *_, groups in by_hand]
+
+
 def test_long_text_and_empty_table(spark, tokenizers):
     rng = np.random.default_rng(1)
     text = "".join(rng.choice(["ab", " ", "é", "\n", "!", "\x1c", "12", "the "], 150_000))

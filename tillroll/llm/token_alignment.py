@@ -146,6 +146,13 @@ class Alignment:
     def texts_of(self, a_tokens: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.text_a, a_tokens, side="right") - 1
 
+    def group_links(self) -> np.ndarray:
+        """Number of :meth:`group_mates` in each text."""
+        counts = np.zeros(len(self.text_a) - 1, np.int64)
+        for a, _, _ in self.group_mates():
+            counts += np.bincount(self.texts_of(a), minlength=len(counts))
+        return counts
+
     def group_digests(self) -> list[str]:
         """SHA-256 of each text's groups as ``a1,a2|b1;a3|b2,b3``; '' without tokens."""
         size, table = self.encoders.size, self.encoders.decimal
@@ -208,10 +215,8 @@ def _slices(texts: DataFrame, tokenizers: Tokenizers, kind: str) -> DataFrame:
             pairs, which = np.unique(aligned.a[a] << 32 | aligned.b[b], return_inverse=True)
             linked, times = np.unique(text * len(pairs) + which, return_counts=True)
             of_text = np.searchsorted(linked, np.arange(len(ids) + 1) * len(pairs))
-            group_sizes = np.diff(aligned.a_groups.starts), np.diff(aligned.b_groups.starts)
             groups = np.searchsorted(aligned.a_groups.starts, aligned.text_a)
-            mates = np.concatenate(([0], np.cumsum(group_sizes[0] * group_sizes[1])))[groups]
-            figures = [np.diff(aligned.text_a), np.diff(aligned.text_b), np.diff(groups), np.bincount(text, minlength=len(ids)), np.diff(mates)]
+            figures = [np.diff(aligned.text_a), np.diff(aligned.text_b), np.diff(groups), np.bincount(text, minlength=len(ids)), aligned.group_links()]
             number += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), _list(ids), *map(_list, figures), _list(pa.array(aligned.group_digests(), pa.string())), _list(pairs),
