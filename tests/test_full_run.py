@@ -62,3 +62,13 @@ def test_stopped_run_leaves_whole_tables_and_restart_matches(spark, sf0001, tmp_
     assert _tables(out) == _tables(clean)
     for name in SOME:
         assert _rows(spark, f"{out}/{name}") == _rows(spark, f"{clean}/{name}")
+
+
+def test_shared_results_are_computed_once_and_leave_nothing_behind(spark, sf0001, tmp_path, monkeypatch):
+    cleaned, clean = [], jobs.lines.line_items
+    monkeypatch.setattr(jobs.lines, "line_items", lambda raw: cleaned.append(raw) or clean(raw))
+    names = ["monthly_sales", "geographic_sales", "churn_summary"]
+    report = full_run.full_analysis_run(spark, sf0001, str(tmp_path / "tables"), outputs=names)
+    assert len(cleaned) == 1
+    assert {r["output"]: r["row_count"] for r in report.collect()} == {name: getattr(jobs, name)(spark, sf0001).count() for name in names}
+    assert not list((tmp_path / "tables" / "_staging").glob("*"))
