@@ -71,3 +71,11 @@ def test_exported_results_read_back(spark, sf0001, tmp_path):
     assert report["top_products_by_revenue"]["header"] == ",".join(expected.columns)
     back = spark.read.options(**tables.CSV_OPTIONS, multiLine="true").schema(expected.schema).csv(f"{out}/top_products_by_revenue")
     assert {r["sku"]: r["units"] for r in back.collect()} == {r["sku"]: r["units"] for r in expected.collect()}
+
+
+def test_exported_results_share_the_cleaned_lines(spark, sf0001, tmp_path, monkeypatch):
+    cleaned, clean = [], jobs.lines.line_items
+    monkeypatch.setattr(jobs.lines, "line_items", lambda raw: cleaned.append(raw) or clean(raw))
+    names = ["geographic_sales", "discount_impact", "weekly_sales"]
+    report = full_run.export_results_csv(spark, sf0001, str(tmp_path / "csv"), names).collect()
+    assert len(cleaned) == 1 and sorted(r["output"] for r in report) == sorted(names)
