@@ -54,3 +54,10 @@ def test_forecast_parts_add_up(spark, sf0001):
     week = {r["ds"].weekday(): r["weekly"] for r in rows}
     assert sum(week.values()) == pytest.approx(0, abs=1e-6)
     assert all(r["weekly"] == pytest.approx(week[r["ds"].weekday()], abs=1e-6) for r in rows)
+
+
+def test_lines_of_purchases_are_enriched_once(spark, sf0001, monkeypatch):
+    built, build = [], jobs.catalog.enriched_orders
+    monkeypatch.setattr(jobs.catalog, "enriched_orders", lambda *tables: built.append(tables) or build(*tables))
+    got = jobs.cross_sell_recommendations(spark, sf0001)
+    assert len(built) == 1 and got.columns == ["company", "category_name", "rank", "antecedents", "confidence", "lift"]
