@@ -12,6 +12,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from tillroll.sources import lines
 from tillroll.sources.lines import line_items, rejected_lines
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
 from tillroll.streaming import incremental
@@ -127,3 +128,15 @@ def test_streaming_daily_sales_equal_batch_rollup_across_restarts(spark, stream_
     # lines 1, 2 and 3 at first, then the late line 8 of order #1001
     assert first_day["sales"] == pytest.approx(10.0 + 7.5 + 5.0 + 10.0)
     assert first_day["orders"] == 2
+
+
+def test_a_batch_parses_its_payment_times_once(spark, stream_dirs, monkeypatch):
+    parsed, parse = [], lines.parse_paid_at
+    monkeypatch.setattr(lines, "parse_paid_at", lambda text: parsed.append(text) or parse(text))
+    incremental._line_schema(spark, ORDER_LINES_SCHEMA), incremental._reject_schema(spark, ORDER_LINES_SCHEMA)
+    for_schemas, d = len(parsed), stream_dirs
+    _land(spark, d["inbox"], EXPORTS[0])
+    incremental.start_line_items_incremental(_stream(spark, d["inbox"]), d["lines"], d["rejects"], d["ck_lines"]).awaitTermination()
+    assert len(parsed) == 2 * for_schemas + 1
+    assert incremental.read_line_table(spark, d["lines"]).count() == 3
+    assert incremental.read_rejects_table(spark, d["rejects"]).count() == 2

@@ -39,7 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.lines import LINE_ITEM_COLUMNS, kept_lines, line_items, rejected_lines
+from tillroll.sources.lines import (LINE_ITEM_COLUMNS, REASONS, kept_lines, line_items, line_items_of, rejected_lines, rejected_lines_of,
+                                    typed_lines)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A line is exported at most 45 days after payment, so copies of a line, and
@@ -88,10 +89,9 @@ def _reject_schema(spark: SparkSession, order_lines_schema: T.StructType) -> T.S
     return rejected_lines(spark.createDataFrame([], order_lines_schema)).schema
 
 
-def _insert_new(batch: DataFrame, table_dir: str, schema: T.StructType, part_col: str) -> None:
-    """Append the rows of ``batch`` whose line_id is not yet in the table."""
+def _insert_new(batch: DataFrame, parts: list, table_dir: str, schema: T.StructType, part_col: str) -> None:
+    """Append the rows of ``batch`` whose line_id is not yet in the table; all of them belong to ``parts``."""
     spark = batch.sparkSession
-    parts = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not parts:
         return
     existing = (spark.read.schema(schema).parquet(table_dir)
@@ -115,11 +115,13 @@ def start_line_items_incremental(stream: DataFrame, table_dir: str, rejects_dir:
     _init_table(spark, rejects_dir, reject_schema, REASON_COL)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        lines = line_items(batch).withColumn(MONTH_COL, F.trunc("paid_at", "month"))
-        _insert_new(lines, table_dir, line_schema, MONTH_COL)
-        _insert_new(rejected_lines(batch), rejects_dir, reject_schema, REASON_COL)
-        batch.unpersist()
+        # Payment times are parsed once a batch, for both tables.
+        typed = typed_lines(batch).persist()
+        month = F.trunc("paid_at", "month")
+        months = [r[0] for r in typed.where("paid_at IS NOT NULL").select(month).distinct().collect()]
+        _insert_new(line_items_of(typed).withColumn(MONTH_COL, month), months, table_dir, line_schema, MONTH_COL)
+        _insert_new(rejected_lines_of(typed), REASONS, rejects_dir, reject_schema, REASON_COL)
+        typed.unpersist()
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
