@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -69,6 +70,15 @@ def test_figures_equal_a_plain_count(spark, tokenizers, by_hand):
     assert got[3]["n_a"] and got[5]["n_a"] and not got[6]["n_a"]
 
 
+def test_texts_are_aligned_in_small_blocks(spark, tokenizers, monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"_id": range(40), "_text": ["Some words, again. " * 1_000] * 40})
+    assert max(aligned.a_bytes.width for _, aligned in token_alignment._alignments([texts], tokenizers)) < 300_000
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").coalesce(1)
+    whole = sorted(token_alignment.describe_alignment(docs, tokenizers).collect())
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 20)
+    assert sorted(token_alignment.describe_alignment(docs, tokenizers).collect()) == whole
+
+
 def test_links_of_both_kinds(spark, tokenizers, by_hand, monkeypatch):
     monkeypatch.setattr(token_alignment, "LINK_BLOCK", 3)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")

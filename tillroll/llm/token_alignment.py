@@ -6,10 +6,10 @@ common bytes.  Where tokens of both end at the same byte, the text is cut into
 groups; the product of the two token-by-group matrices links all tokens of a
 group.  Links carry what one model knows about its tokens over to the other's.
 
-Texts are worked on in slices of a few megabytes, so memory depends on the
-slice (or one text, if that is longer).  How common a link is across the
-corpus is counted per slice first, so a frequent pair of tokens reaches the
-shuffle once per slice and not once per document.
+Texts are aligned in blocks of a quarter of a megabyte, so memory depends on the
+block (or one text, if that is longer).  How common a link is across the
+corpus is counted per slice of a few megabytes first, so a frequent pair of tokens
+reaches the shuffle once per slice and not once per document.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ from tillroll.llm.incidence import Incidence
 from tillroll.llm.worker import kept
 from tillroll.session import stored
 
+#: Texts that are aligned together; an alignment takes over a hundred times their size.
+BLOCK_BYTES = 1 << 18
+
 #: Shared-group links are made for so many entries at a time.
-LINK_BLOCK = 1 << 20
+LINK_BLOCK = 1 << 18
 
 #: Longer texts are encoded in pieces; no token spans the place between a visible character and a blank.
 PIECE_CHARS = 1 << 16
@@ -167,10 +170,10 @@ class Alignment:
 
 
 def _alignments(batches, tokenizers: Tokenizers):
-    """(ids of the rows, alignment of their texts) for slices of the rows."""
+    """(ids of the rows, alignment of their texts) for blocks of the rows."""
     encoders = tokenizers.encoders()
     for batch in batches:
-        for row, end, _, _ in bytetext.text_slices(bytetext.binary_column(batch, "_text")):
+        for row, end, _, _ in bytetext.text_slices(bytetext.binary_column(batch, "_text"), BLOCK_BYTES):
             part = batch.slice(row, end - row)
             yield part.column(0), Alignment(encoders, [text or "" for text in part.column(1).to_pylist()])
 
@@ -205,23 +208,37 @@ def _list(values) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _text_links(aligned: Alignment) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of links of each text and of its pairs of token ids; then these pairs, text by text, and how often each is linked."""
+    a, b, _ = aligned.overlaps()
+    text, texts = aligned.texts_of(a), len(aligned.text_a) - 1
+    pairs, which = np.unique(aligned.a[a] << 32 | aligned.b[b], return_inverse=True)
+    linked, times = np.unique(text * len(pairs) + which, return_counts=True)
+    of_text = np.searchsorted(linked, np.arange(texts + 1) * len(pairs))
+    return np.bincount(text, minlength=texts), np.diff(of_text), pairs[linked % max(len(pairs), 1)], times
+
+
 def _slices(texts: DataFrame, tokenizers: Tokenizers, kind: str) -> DataFrame:
     """One row per slice of texts: figures per text, and which pairs of token ids each links how often."""
     def run(batches):
         number = TaskContext.get().partitionId() << 33
-        for ids, aligned in _alignments(batches, tokenizers):
-            a, b, _ = aligned.overlaps()
-            text = aligned.texts_of(a)
-            pairs, which = np.unique(aligned.a[a] << 32 | aligned.b[b], return_inverse=True)
-            linked, times = np.unique(text * len(pairs) + which, return_counts=True)
-            of_text = np.searchsorted(linked, np.arange(len(ids) + 1) * len(pairs))
-            groups = np.searchsorted(aligned.a_groups.starts, aligned.text_a)
-            figures = [np.diff(aligned.text_a), np.diff(aligned.text_b), np.diff(groups), np.bincount(text, minlength=len(ids)), aligned.group_links()]
-            number += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), _list(ids), *map(_list, figures), _list(pa.array(aligned.group_digests(), pa.string())), _list(pairs),
-                 _list(np.bincount(linked % max(len(pairs), 1), minlength=len(pairs))), _packed(of_text), _packed(linked % max(len(pairs), 1)), _packed(times)],
-                names=["slice", "ids", *FIGURES, "groups_sha256", "pairs", "pair_texts", "of_text", "linked", "times"])
+        for batch in batches:
+            for row, end, _, _ in bytetext.text_slices(bytetext.binary_column(batch, "_text")):
+                part, figures, digests, links = batch.slice(row, end - row), [], [], []
+                for _, aligned in _alignments([part], tokenizers):
+                    n_links, n_pairs, *found = _text_links(aligned)
+                    groups = np.searchsorted(aligned.a_groups.starts, aligned.text_a)
+                    figures.append([np.diff(aligned.text_a), np.diff(aligned.text_b), np.diff(groups), n_links, aligned.group_links(), n_pairs])
+                    digests += aligned.group_digests()
+                    links.append(found)
+                *figures, n_pairs = np.concatenate(figures, axis=1)
+                linked, times = map(np.concatenate, zip(*links))
+                pairs, linked, in_texts = np.unique(linked, return_inverse=True, return_counts=True)
+                number += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), _list(part.column(0)), *map(_list, figures), _list(pa.array(digests, pa.string())), _list(pairs),
+                     _list(in_texts), _packed(np.append(0, np.cumsum(n_pairs))), _packed(linked), _packed(times)],
+                    names=["slice", "ids", *FIGURES, "groups_sha256", "pairs", "pair_texts", "of_text", "linked", "times"])
 
     longs = ", ".join(f"{name} array<bigint>" for name in FIGURES)
     return texts.mapInArrow(run, f"slice bigint, ids array<{kind}>, {longs}, groups_sha256 array<string>, pairs array<bigint>, "
